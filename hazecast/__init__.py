@@ -16,3 +16,11 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions shipped to Python workers (Pandas UDFs, mapInPandas) are pickled
+# with their code, so executors do not need this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
