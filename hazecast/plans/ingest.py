@@ -78,12 +78,12 @@ def run_live_ingest(spark: SparkSession, polls: DataFrame, store_path: str, quar
     city-hour the row with the largest landing sequence wins whole. Replaying
     the same polls changes neither table.
     """
-    batch = polls.persist()
+    parsed = live.parse_polls(live.distinct_polls(polls)).persist()
     try:
-        write_quarantine(spark, live.quarantine(batch), quarantine_path, staging_root)
-        dates = upsert_store(spark, live.pair_polls(batch), store_path, staging_root)
+        write_quarantine(spark, live.rejects(parsed), quarantine_path, staging_root)
+        dates = upsert_store(spark, live.paired_rows(parsed), store_path, staging_root)
     finally:
-        batch.unpersist()
+        parsed.unpersist()
     return {"dates_rewritten": len(dates)}
 
 

@@ -125,7 +125,12 @@ def pair_polls(raw: DataFrame) -> DataFrame:
     index and pollutants, the weather reading the weather columns; the weather
     time is dropped and ``wind_deg`` is NULL. Calendar parts come from the time.
     """
-    p = parse_polls(distinct_polls(raw)).filter(F.col("reject_reason").isNull())
+    return paired_rows(parse_polls(distinct_polls(raw)))
+
+
+def paired_rows(parsed: DataFrame) -> DataFrame:
+    """Store-layout rows of already parsed, usable polls."""
+    p = parsed.filter(F.col("reject_reason").isNull())
     rows = p.select(
         "timestamp",
         "pm25", "pm10", "co", "no2", "so2", "o3", "aqi",
@@ -144,7 +149,12 @@ def pair_polls(raw: DataFrame) -> DataFrame:
 
 def quarantine(raw: DataFrame, keep_payloads: bool = True) -> DataFrame:
     """Distinct polls that cannot become an observation, with the first reason that rejects them."""
-    p = parse_polls(distinct_polls(raw)).filter(F.col("reject_reason").isNotNull())
+    return rejects(parse_polls(distinct_polls(raw)), keep_payloads)
+
+
+def rejects(parsed: DataFrame, keep_payloads: bool = True) -> DataFrame:
+    """Rejected rows of already parsed polls, with their reason (and raw payloads)."""
+    p = parsed.filter(F.col("reject_reason").isNotNull())
     cols = ["ingest_seq", "city", "polled_at", F.col("reject_reason").alias("reason")]
     if keep_payloads:
         cols += ["air_payload", "weather_payload"]

@@ -117,16 +117,20 @@ def merge_partitions(
     Replaying the same updates gives the same table, because the winner of each
     key depends only on the rows, not on arrival.
     """
-    touched = [r[0] for r in updates.select(partition_column).distinct().collect()]
-    if not touched:
-        return []
-    if path_exists(spark, path):
-        existing = spark.read.schema(updates.schema).parquet(path).filter(F.col(partition_column).isin(touched))
-        merged = latest_rows(existing.unionByName(updates), keys, order)
-    else:
-        merged = latest_rows(updates, keys, order)
-    merged = merged.select(*updates.columns)
-    merged.repartition(partition_column).write.mode("overwrite").partitionBy(partition_column).parquet(staging)
+    updates = updates.persist()
+    try:
+        touched = [r[0] for r in updates.select(partition_column).distinct().collect()]
+        if not touched:
+            return []
+        if path_exists(spark, path):
+            existing = spark.read.schema(updates.schema).parquet(path).filter(F.col(partition_column).isin(touched))
+            merged = latest_rows(existing.unionByName(updates), keys, order)
+        else:
+            merged = latest_rows(updates, keys, order)
+        merged = merged.select(*updates.columns)
+        merged.repartition(partition_column).write.mode("overwrite").partitionBy(partition_column).parquet(staging)
+    finally:
+        updates.unpersist()
     staged = spark.read.schema(updates.schema).parquet(staging)
     (
         staged.repartition(partition_column)
