@@ -55,10 +55,8 @@ def model_averages(metric_rows: DataFrame) -> DataFrame:
 
 def best_model(averages: DataFrame) -> DataFrame:
     """The model with the lowest mean RMSE; ties go by training order, then name."""
-    order = F.coalesce(
-        F.array_position(F.array(*[F.lit(m) for m in MODEL_ORDER]), F.col("model")).cast("int"),
-        F.lit(len(MODEL_ORDER) + 1),
-    )
+    position = F.array_position(F.array(*[F.lit(m) for m in MODEL_ORDER]), F.col("model"))
+    order = F.when(F.coalesce(position, F.lit(0)) > 0, position).otherwise(F.lit(len(MODEL_ORDER) + 1))
     w = Window.orderBy(F.col("rmse").asc_nulls_last(), order, F.col("model"))
     return averages.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).select("model", "rmse")
 

@@ -108,6 +108,8 @@ def time_basis_features(df: DataFrame, lags=LAGS, windows=ROLLING, keys=("city",
     hour_us = 3_600_000_000
     reach = max([*lags, *windows]) * hour_us
     block_us = block_hours * hour_us
+    if block_us < reach:
+        raise ValueError("block_hours must cover the longest lag or window")
     t = epoch_micros(time)
     block = F.floor(t / F.lit(block_us)).cast("long")
     offset = t - block * F.lit(block_us)
