@@ -15,9 +15,16 @@ def observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_store(spark, table_path(data_dir, "observations"))
 
 
-def deduped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored observations reduced to the last-landed row per city-hour."""
-    return dedupe_keep_last(observations(spark, data_dir))
+def deduped(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Stored observations reduced to the last-landed row per city-hour.
+
+    Naming the needed ``columns`` keeps the scan to those columns: the
+    keep-last aggregation carries whole rows, so it cannot prune afterwards.
+    """
+    obs = observations(spark, data_dir)
+    if columns is not None:
+        obs = obs.select(*dict.fromkeys(["city", "timestamp", "ingest_seq", *columns]))
+    return dedupe_keep_last(obs)
 
 
 def live_polls(spark: SparkSession, data_dir: str) -> DataFrame:

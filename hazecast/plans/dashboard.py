@@ -127,7 +127,8 @@ FROM f
 
 def heuristic_forecast(spark: SparkSession, data_dir: str, as_of=fc.DEFAULT_AS_OF) -> DataFrame:
     """Fallback three-day forecast for each city from its latest reading."""
-    latest = cur.latest_reading(common.observations(spark, data_dir)).select("city", "aqi")
+    obs = common.observations(spark, data_dir).select("city", "timestamp", "ingest_seq", "aqi")
+    latest = cur.latest_reading(obs).select("city", "aqi")
     return fc.heuristic_forecast(latest, as_of).select("city", "horizon_hours", "prediction")
 
 
@@ -156,7 +157,7 @@ def pollutant_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_trend(spark: SparkSession, data_dir: str, n: int = 168) -> DataFrame:
     """Each city's last ``n`` readings, oldest first, numbered from 1."""
-    tail = tail_rows(common.deduped(spark, data_dir).select("city", "timestamp", "aqi"), n)
+    tail = tail_rows(common.deduped(spark, data_dir, ["aqi"]).select("city", "timestamp", "aqi"), n)
     oldest_first = Window.partitionBy("city").orderBy("timestamp")
     return tail.select("city", F.row_number().over(oldest_first).cast("int").alias("pos"), "timestamp", "aqi")
 
@@ -170,4 +171,4 @@ def history_tail(spark: SparkSession, data_dir: str, n: int = 72) -> DataFrame:
 
 def dashboard_snapshot(spark: SparkSession, data_dir: str, as_of=fc.DEFAULT_AS_OF) -> DataFrame:
     """Per city: current index, its 24-reading mean, the three-day forecast and alert days."""
-    return fc.dashboard_snapshot(common.deduped(spark, data_dir), as_of)
+    return fc.dashboard_snapshot(common.deduped(spark, data_dir, ["aqi"]), as_of)
