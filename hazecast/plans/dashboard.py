@@ -13,7 +13,6 @@ from hazecast.operators import current as cur
 from hazecast.operators import forecast as fc
 from hazecast.operators.features import tail_rows
 from hazecast.plans import common
-from hazecast.schemas import STORE_NAMES
 
 LATEST_SQL = """
 latest AS (
@@ -163,10 +162,13 @@ def recent_trend(spark: SparkSession, data_dir: str, n: int = 168) -> DataFrame:
 
 
 def history_tail(spark: SparkSession, data_dir: str, n: int = 72) -> DataFrame:
-    """Each city's last ``n`` full rows: the context for scoring a current reading."""
-    return tail_rows(common.deduped(spark, data_dir), n).select(*STORE_NAMES).select(
-        "city", "timestamp", "aqi", "pm25", "ingest_seq", *[c for c in STORE_NAMES if c not in ("city", "timestamp", "aqi", "pm25", "ingest_seq")]
-    )
+    """Each city's last ``n`` rows: the context for scoring a current reading.
+
+    ``operators.features.tail_rows`` keeps whole rows for scoring; this view
+    lists the key, index, PM2.5 and landing sequence.
+    """
+    rows = common.deduped(spark, data_dir, ["aqi", "pm25"])
+    return tail_rows(rows, n).select("city", "timestamp", "aqi", "pm25", "ingest_seq")
 
 
 def dashboard_snapshot(spark: SparkSession, data_dir: str, as_of=fc.DEFAULT_AS_OF) -> DataFrame:
