@@ -97,6 +97,16 @@ def parse_polls(raw: DataFrame) -> DataFrame:
     ).drop("_air", "_wx")
 
 
+def keep_where(df: DataFrame, cond: Column) -> DataFrame:
+    """Rows of ``df`` where ``cond`` holds, evaluated in the same projection as the row.
+
+    A plain ``filter`` on a parsed field is pushed below the projection that
+    parses, which parses every payload again inside the predicate; emitting
+    the row through a generator keeps one parse per payload.
+    """
+    return df.select(F.inline(F.when(cond, F.array(F.struct(*[F.col(c) for c in df.columns])))))
+
+
 def distinct_polls(raw: DataFrame) -> DataFrame:
     """Landed polls with exact repeats counted once (rows with equal ``ingest_seq`` are copies)."""
     return raw.dropDuplicates(["ingest_seq"])
@@ -104,18 +114,19 @@ def distinct_polls(raw: DataFrame) -> DataFrame:
 
 def air_readings(raw: DataFrame) -> DataFrame:
     """One reading per poll whose air payload is valid, 'ok' and carries a local time."""
-    p = parse_polls(raw)
+    p = parse_polls(raw).select(
+        "ingest_seq", "city", "timestamp", "aqi", "pm25", "pm10", "o3", "no2", "so2", "co", "status"
+    )
     ok = F.coalesce(F.col("status") == "ok", F.lit(False)) & F.col("timestamp").isNotNull()
-    return p.filter(ok).select("ingest_seq", "city", "timestamp", "aqi", "pm25", "pm10", "o3", "no2", "so2", "co")
+    return keep_where(p, ok).drop("status")
 
 
 def weather_readings(raw: DataFrame) -> DataFrame:
     """One reading per poll whose weather payload has main, wind and a non-empty condition list."""
-    p = parse_polls(raw)
+    cols = ["ingest_seq", "city", "observed_at", "temperature", "humidity", "pressure", "wind_speed", "weather"]
+    p = parse_polls(raw).select(*cols, "weather_payload", "_wx_ok", "_wx_cond")
     ok = F.col("weather_payload").isNotNull() & F.col("_wx_ok") & F.col("_wx_cond")
-    return p.filter(ok).select(
-        "ingest_seq", "city", "observed_at", "temperature", "humidity", "pressure", "wind_speed", "weather"
-    )
+    return keep_where(p, ok).select(*cols)
 
 
 def pair_polls(raw: DataFrame) -> DataFrame:
@@ -130,7 +141,7 @@ def pair_polls(raw: DataFrame) -> DataFrame:
 
 def paired_rows(parsed: DataFrame) -> DataFrame:
     """Store-layout rows of already parsed, usable polls."""
-    p = parsed.filter(F.col("reject_reason").isNull())
+    p = keep_where(parsed, F.col("reject_reason").isNull())
     rows = p.select(
         "timestamp",
         "pm25", "pm10", "co", "no2", "so2", "o3", "aqi",
@@ -154,7 +165,7 @@ def quarantine(raw: DataFrame, keep_payloads: bool = True) -> DataFrame:
 
 def rejects(parsed: DataFrame, keep_payloads: bool = True) -> DataFrame:
     """Rejected rows of already parsed polls, with their reason (and raw payloads)."""
-    p = parsed.filter(F.col("reject_reason").isNotNull())
+    p = keep_where(parsed, F.col("reject_reason").isNotNull())
     cols = ["ingest_seq", "city", "polled_at", F.col("reject_reason").alias("reason")]
     if keep_payloads:
         cols += ["air_payload", "weather_payload"]
