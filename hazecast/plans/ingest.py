@@ -78,7 +78,9 @@ def run_live_ingest(spark: SparkSession, polls: DataFrame, store_path: str, quar
     city-hour the row with the largest landing sequence wins whole. Replaying
     the same polls changes neither table.
     """
-    parsed = live.parse_polls(live.distinct_polls(polls)).persist()
+    # Copies of a poll are identical, and both merges keep one row per key, so
+    # copies need no separate pass here.
+    parsed = live.parse_polls(polls).persist()
     try:
         write_quarantine(spark, live.rejects(parsed), quarantine_path, staging_root)
         dates = upsert_store(spark, live.paired_rows(parsed), store_path, staging_root)

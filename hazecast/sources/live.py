@@ -108,8 +108,13 @@ def keep_where(df: DataFrame, cond: Column) -> DataFrame:
 
 
 def distinct_polls(raw: DataFrame) -> DataFrame:
-    """Landed polls with exact repeats counted once (rows with equal ``ingest_seq`` are copies)."""
-    return raw.dropDuplicates(["ingest_seq"])
+    """Landed polls with exact repeats counted once (rows with equal ``ingest_seq`` are copies).
+
+    Copies are identical rows, so a hash ``distinct`` is exact. The decoders
+    parse first and remove copies on the small parsed rows instead, so raw
+    payloads are never shuffled for this.
+    """
+    return raw.distinct()
 
 
 def air_readings(raw: DataFrame) -> DataFrame:
@@ -130,13 +135,13 @@ def weather_readings(raw: DataFrame) -> DataFrame:
 
 
 def pair_polls(raw: DataFrame) -> DataFrame:
-    """Pair each usable poll's air and weather readings into a store-layout row.
+    """Pair each usable poll's air and weather readings into a store-layout row (copies once).
 
     Pairing is by the poll itself, not by time: the air reading gives the time,
     index and pollutants, the weather reading the weather columns; the weather
     time is dropped and ``wind_deg`` is NULL. Calendar parts come from the time.
     """
-    return paired_rows(parse_polls(distinct_polls(raw)))
+    return paired_rows(parse_polls(raw)).distinct()
 
 
 def paired_rows(parsed: DataFrame) -> DataFrame:
@@ -160,7 +165,7 @@ def paired_rows(parsed: DataFrame) -> DataFrame:
 
 def quarantine(raw: DataFrame, keep_payloads: bool = True) -> DataFrame:
     """Distinct polls that cannot become an observation, with the first reason that rejects them."""
-    return rejects(parse_polls(distinct_polls(raw)), keep_payloads)
+    return rejects(parse_polls(raw), keep_payloads).distinct()
 
 
 def rejects(parsed: DataFrame, keep_payloads: bool = True) -> DataFrame:
