@@ -36,6 +36,31 @@ BACKFILL_AS_OF = dt.date(2024, 6, 20)
 BACKFILL_DAYS = 90
 
 
+_STORE_COLUMNS_SQL = ", ".join(f'"{c}"' for c in STORE_NAMES)
+
+DEDUPE_KEEP_LAST_SQL = f"""
+SELECT {_STORE_COLUMNS_SQL} FROM observations
+QUALIFY row_number() OVER (PARTITION BY city, "timestamp" ORDER BY ingest_seq DESC) = 1
+"""
+
+STORE_READ_SQL = f"""
+SELECT {_STORE_COLUMNS_SQL} FROM observations
+"""
+
+SERIES_FILTER_SQL = """
+SELECT "timestamp", city, aqi, pm25, ingest_seq FROM observations WHERE city IN ('Quarrowmede')
+"""
+
+BACKFILL_WINDOW_SQL = """
+SELECT "timestamp", city, aqi, pm25, ingest_seq FROM observations
+WHERE CAST("timestamp" AS DATE) BETWEEN DATE '2024-06-20' - INTERVAL 91 DAY AND DATE '2024-06-20' - INTERVAL 1 DAY
+"""
+
+SORTED_EXPORT_SQL = """
+SELECT city, "timestamp", ingest_seq, aqi, pm25 FROM observations ORDER BY city, "timestamp", ingest_seq
+"""
+
+
 # ---------------------------------------------------------------- live polls
 
 def live_air_readings(spark: SparkSession, data_dir: str) -> DataFrame:

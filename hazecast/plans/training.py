@@ -35,6 +35,102 @@ LABELS = list(feat.LABELS)
 PRED = [f"pred_{h}h" for h in HORIZONS]
 
 
+_LABELLED_SQL = """
+deduped AS (
+  SELECT * FROM observations
+  QUALIFY row_number() OVER (PARTITION BY city, "timestamp" ORDER BY ingest_seq DESC) = 1
+),
+feats AS (
+  SELECT *,
+    lag(aqi, 24) OVER w AS aqi_lag_24h,
+    avg(aqi) OVER (w ROWS BETWEEN 23 PRECEDING AND CURRENT ROW) AS aqi_roll_24h,
+    lead(aqi, 24) OVER w AS aqi_lead_24h,
+    lead(aqi, 48) OVER w AS aqi_lead_48h,
+    lead(aqi, 72) OVER w AS aqi_lead_72h
+  FROM deduped
+  WINDOW w AS (PARTITION BY city ORDER BY "timestamp")
+),
+labelled AS (
+  SELECT * FROM feats
+  WHERE aqi_lead_24h IS NOT NULL AND aqi_lead_48h IS NOT NULL AND aqi_lead_72h IS NOT NULL
+),
+split AS (
+  SELECT *,
+    CASE WHEN row_number() OVER (PARTITION BY city ORDER BY "timestamp")
+              > count(*) OVER (PARTITION BY city) - (count(*) OVER (PARTITION BY city) + 4) // 5
+         THEN 'test' ELSE 'train' END AS split
+  FROM labelled
+)"""
+
+MEDIAN_IMPUTE_SQL = f"""
+WITH {_LABELLED_SQL},
+med AS (
+  SELECT quantile_cont(pm25, 0.5) AS m_pm25, quantile_cont(pressure, 0.5) AS m_pressure,
+    quantile_cont(wind_deg, 0.5) AS m_wind_deg, quantile_cont(aqi_lag_24h, 0.5) AS m_lag
+  FROM labelled
+)
+SELECT city, "timestamp",
+  coalesce(pm25, m_pm25, 0.0) AS pm25,
+  coalesce(pressure, m_pressure, 0.0) AS pressure,
+  coalesce(wind_deg, m_wind_deg, 0.0) AS wind_deg,
+  coalesce(aqi_lag_24h, m_lag, 0.0) AS aqi_lag_24h
+FROM labelled CROSS JOIN med
+"""
+
+ORDERED_SPLIT_SQL = f"""
+WITH {_LABELLED_SQL}
+SELECT city, "timestamp", split FROM split
+"""
+
+_METRICS_SQL = """
+  CAST(count(*) AS BIGINT) AS n,
+  sqrt(avg((y - p) * (y - p))) AS rmse,
+  avg(abs(y - p)) AS mae,
+  CASE WHEN sum((y - p) * (y - p)) = 0 THEN 1.0
+       WHEN var_pop(y) = 0 THEN 0.0
+       ELSE 1.0 - sum((y - p) * (y - p)) / (var_pop(y) * count(*)) END AS r2"""
+
+HEURISTIC_BACKTEST_SQL = f"""
+WITH {_LABELLED_SQL},
+h AS (SELECT * FROM (VALUES (0, 24), (1, 48), (2, 72)) AS t(day_index, horizon_hours)),
+e AS (
+  SELECT h.horizon_hours,
+    CASE h.horizon_hours WHEN 24 THEN aqi_lead_24h WHEN 48 THEN aqi_lead_48h ELSE aqi_lead_72h END AS y,
+    greatest(0.0, aqi + 5.0 * sin(((hour("timestamp") + h.horizon_hours) % 24) / 24.0 * 2.0 * pi()) + 2.0 * h.day_index) AS p
+  FROM labelled CROSS JOIN h
+  WHERE aqi IS NOT NULL
+)
+SELECT CAST(horizon_hours AS INTEGER) AS horizon_hours, {_METRICS_SQL}
+FROM e GROUP BY horizon_hours
+"""
+
+_PERSISTENCE_SQL = f"""
+WITH {_LABELLED_SQL},
+med AS (SELECT quantile_cont(aqi_roll_24h, 0.5) AS m FROM labelled),
+t AS (SELECT s.*, coalesce(s.aqi_roll_24h, med.m, 0.0) AS p FROM split s CROSS JOIN med WHERE s.split = 'test'),
+e AS (
+  SELECT 'Day 1 (+24h)' AS horizon, aqi_lead_24h AS y, p FROM t UNION ALL
+  SELECT 'Day 2 (+48h)', aqi_lead_48h, p FROM t UNION ALL
+  SELECT 'Day 3 (+72h)', aqi_lead_72h, p FROM t
+),
+m AS (SELECT 'Persistence' AS model, horizon, {_METRICS_SQL} FROM e GROUP BY horizon)"""
+
+HORIZON_METRICS_SQL = f"""{_PERSISTENCE_SQL}
+SELECT model, horizon, rmse, mae, r2 FROM m
+"""
+
+MODEL_AVERAGES_SQL = f"""{_PERSISTENCE_SQL}
+SELECT model, avg(rmse) AS rmse, avg(mae) AS mae, avg(r2) AS r2 FROM m GROUP BY model
+"""
+
+BEST_MODEL_SQL = f"""{_PERSISTENCE_SQL},
+a AS (SELECT model, avg(rmse) AS rmse FROM m GROUP BY model)
+SELECT model, rmse FROM a
+ORDER BY rmse, CASE model WHEN 'RandomForest' THEN 1 WHEN 'Ridge' THEN 2 WHEN 'NeuralNet' THEN 3 ELSE 4 END, model
+LIMIT 1
+"""
+
+
 class NotEnoughRows(RuntimeError):
     """Raised when fewer labelled rows than the gate requires are available."""
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from hazecast.plans import dashboard, features, index, profile
+from hazecast.plans import dashboard, features, index, ingest, profile, training
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -41,6 +41,16 @@ CASES = [
     (profile.category_distribution, profile.CATEGORY_DISTRIBUTION_SQL),
     (profile.series_category_distribution, profile.SERIES_CATEGORY_DISTRIBUTION_SQL),
     (profile.worst_readings, profile.WORST_READINGS_SQL),
+    (ingest.dedupe_keep_last, ingest.DEDUPE_KEEP_LAST_SQL),
+    (ingest.store_read, ingest.STORE_READ_SQL),
+    (ingest.series_filter, ingest.SERIES_FILTER_SQL),
+    (ingest.backfill_window, ingest.BACKFILL_WINDOW_SQL),
+    (training.median_impute, training.MEDIAN_IMPUTE_SQL),
+    (training.ordered_split, training.ORDERED_SPLIT_SQL),
+    (training.heuristic_backtest, training.HEURISTIC_BACKTEST_SQL),
+    (training.horizon_metrics, training.HORIZON_METRICS_SQL),
+    (training.model_averages, training.MODEL_AVERAGES_SQL),
+    (training.best_model, training.BEST_MODEL_SQL),
 ]
 
 
@@ -53,3 +63,11 @@ def test_query_matches_sql(spark, data_root, query, sql, folder):
     # The history tail carries every store column; compare the ones the SQL names.
     actual_pdf = actual.select(*expected.columns).toPandas() if set(expected.columns) <= set(actual.columns) else actual.toPandas()
     assert_same_rows(actual_pdf, expected, rel=1e-6, abs_=1e-6)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sorted_export_keeps_order(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    actual = ingest.sorted_export(spark, data_dir).toPandas()
+    expected = duck(ingest.SORTED_EXPORT_SQL, data_dir)
+    assert_same_rows(actual, expected, ordered=True)
