@@ -9,7 +9,7 @@ from hazecast.functions.index import alert_level, category, color
 from hazecast.functions.index import pm25_index as index_from_pm25
 from hazecast.plans import common
 
-_BANDS_SQL = """CASE
+BANDS_SQL = """CASE
   WHEN {x} >= 0.0 AND {x} <= 12.0 THEN (50.0 - 0.0) / (12.0 - 0.0) * ({x} - 0.0) + 0.0
   WHEN {x} >= 12.1 AND {x} <= 35.4 THEN (100.0 - 51.0) / (35.4 - 12.1) * ({x} - 12.1) + 51.0
   WHEN {x} >= 35.5 AND {x} <= 55.4 THEN (150.0 - 101.0) / (55.4 - 35.5) * ({x} - 35.5) + 101.0
@@ -21,7 +21,7 @@ _BANDS_SQL = """CASE
 
 PM25_INDEX_SQL = f"""
 SELECT city, "timestamp", ingest_seq, pm25,
-  CASE WHEN pm25 IS NULL THEN NULL ELSE {_BANDS_SQL.format(x="pm25")} END AS index_value
+  CASE WHEN pm25 IS NULL THEN NULL ELSE {BANDS_SQL.format(x="pm25")} END AS index_value
 FROM observations
 """
 
@@ -30,7 +30,7 @@ WITH t AS (
   SELECT *, CAST(trunc(CAST(pm25 AS DECIMAL(38, 9)) * 10) / 10 AS DOUBLE) AS x FROM observations
 )
 SELECT city, "timestamp", ingest_seq, pm25,
-  CASE WHEN pm25 IS NULL OR pm25 < 0 THEN NULL ELSE {_BANDS_SQL.format(x="x")} END AS index_value
+  CASE WHEN pm25 IS NULL OR pm25 < 0 THEN NULL ELSE {BANDS_SQL.format(x="x")} END AS index_value
 FROM t
 """
 

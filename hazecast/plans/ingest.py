@@ -18,6 +18,7 @@ from hazecast.functions.calendar import reading_date, with_calendar
 from hazecast.operators.dedupe import dedupe_keep_last as keep_last, union_by_name
 from hazecast.plans import common
 from hazecast.schemas import STORE_NAMES
+from hazecast.plans.index import BANDS_SQL
 from hazecast.session import scratch_path
 from hazecast.sources import archive as arch
 from hazecast.sources import live
@@ -61,6 +62,201 @@ SELECT city, "timestamp", ingest_seq, aqi, pm25 FROM observations ORDER BY city,
 """
 
 
+_POLLS_PARSED_SQL = r"""
+raw AS (
+  SELECT *,
+    CASE WHEN air_payload IS NOT NULL AND json_valid(air_payload) THEN air_payload::JSON END AS a,
+    CASE WHEN weather_payload IS NOT NULL AND json_valid(weather_payload) THEN weather_payload::JSON END AS w
+  FROM live_polls
+),
+fields AS (
+  SELECT *,
+    json_extract_string(a, '$.status') AS status,
+    CASE WHEN regexp_full_match(json_extract_string(a, '$.data.time.s'), '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+         THEN TRY_CAST(json_extract_string(a, '$.data.time.s') AS TIMESTAMP) END AS ts,
+    TRY_CAST(json_extract_string(a, '$.data.aqi') AS DOUBLE) AS aqi,
+    CASE WHEN json_type(a, '$.data.iaqi.pm25') = 'OBJECT' THEN TRY_CAST(json_extract_string(a, '$.data.iaqi.pm25.v') AS DOUBLE) END AS pm25,
+    CASE WHEN json_type(a, '$.data.iaqi.pm10') = 'OBJECT' THEN TRY_CAST(json_extract_string(a, '$.data.iaqi.pm10.v') AS DOUBLE) END AS pm10,
+    CASE WHEN json_type(a, '$.data.iaqi.o3') = 'OBJECT' THEN TRY_CAST(json_extract_string(a, '$.data.iaqi.o3.v') AS DOUBLE) END AS o3,
+    CASE WHEN json_type(a, '$.data.iaqi.no2') = 'OBJECT' THEN TRY_CAST(json_extract_string(a, '$.data.iaqi.no2.v') AS DOUBLE) END AS no2,
+    CASE WHEN json_type(a, '$.data.iaqi.so2') = 'OBJECT' THEN TRY_CAST(json_extract_string(a, '$.data.iaqi.so2.v') AS DOUBLE) END AS so2,
+    CASE WHEN json_type(a, '$.data.iaqi.co') = 'OBJECT' THEN TRY_CAST(json_extract_string(a, '$.data.iaqi.co.v') AS DOUBLE) END AS co,
+    coalesce(json_type(w, '$.main') = 'OBJECT' AND json_type(w, '$.wind') = 'OBJECT', false) AS wx_ok,
+    coalesce(json_type(w, '$.weather') = 'ARRAY' AND json_array_length(w, '$.weather') > 0, false) AS wx_cond,
+    to_timestamp(TRY_CAST(json_extract_string(w, '$.dt') AS BIGINT)) AS observed_at,
+    TRY_CAST(json_extract_string(w, '$.main.temp') AS DOUBLE) AS temperature,
+    TRY_CAST(json_extract_string(w, '$.main.humidity') AS DOUBLE) AS humidity,
+    TRY_CAST(json_extract_string(w, '$.main.pressure') AS DOUBLE) AS pressure,
+    TRY_CAST(json_extract_string(w, '$.wind.speed') AS DOUBLE) AS wind_speed,
+    json_extract_string(w, '$.weather[0].main') AS weather
+  FROM raw
+),
+parsed AS (
+  SELECT *,
+    CASE WHEN air_payload IS NULL THEN 'air_missing'
+         WHEN a IS NULL THEN 'air_bad_json'
+         WHEN status IS DISTINCT FROM 'ok' THEN 'air_status'
+         WHEN ts IS NULL THEN 'air_no_time'
+         WHEN weather_payload IS NULL THEN 'weather_missing'
+         WHEN w IS NULL THEN 'weather_bad_json'
+         WHEN NOT wx_ok THEN 'weather_error'
+         WHEN NOT wx_cond THEN 'weather_no_condition' END AS reason
+  FROM fields
+),
+pairs AS (
+  SELECT DISTINCT ts AS "timestamp", pm25, pm10, co, no2, so2, o3, aqi, city, temperature, humidity, pressure,
+    wind_speed, CAST(NULL AS DOUBLE) AS wind_deg, weather, CAST(hour(ts) AS INTEGER) AS hour,
+    CAST(isodow(ts) - 1 AS INTEGER) AS day_of_week, CAST(month(ts) AS INTEGER) AS month, ingest_seq
+  FROM parsed WHERE reason IS NULL
+)"""
+
+LIVE_AIR_READINGS_SQL = f"""
+WITH {_POLLS_PARSED_SQL}
+SELECT ingest_seq, city, ts AS "timestamp", aqi, pm25, pm10, o3, no2, so2, co
+FROM parsed WHERE a IS NOT NULL AND status = 'ok' AND ts IS NOT NULL
+"""
+
+LIVE_WEATHER_READINGS_SQL = f"""
+WITH {_POLLS_PARSED_SQL}
+SELECT ingest_seq, city, observed_at, temperature, humidity, pressure, wind_speed, weather
+FROM parsed WHERE w IS NOT NULL AND wx_ok AND wx_cond
+"""
+
+LIVE_POLL_PAIRING_SQL = f"""
+WITH {_POLLS_PARSED_SQL}
+SELECT * FROM pairs
+"""
+
+PAYLOAD_QUARANTINE_SQL = f"""
+WITH {_POLLS_PARSED_SQL}
+SELECT DISTINCT ingest_seq, city, polled_at, reason FROM parsed WHERE reason IS NOT NULL
+"""
+
+UNION_OBSERVATIONS_SQL = f"""
+WITH {_POLLS_PARSED_SQL}
+SELECT "timestamp", city, aqi, pm25, wind_deg, pressure, weather, ingest_seq FROM observations
+UNION ALL
+SELECT "timestamp", city, aqi, pm25, wind_deg, pressure, weather, ingest_seq FROM pairs
+"""
+
+_STORE_UNION_SQL = f"""
+WITH {_POLLS_PARSED_SQL},
+u AS (
+  SELECT {_STORE_COLUMNS_SQL} FROM observations
+  UNION ALL
+  SELECT {_STORE_COLUMNS_SQL} FROM pairs
+)
+SELECT * FROM u
+QUALIFY row_number() OVER (PARTITION BY city, "timestamp" ORDER BY ingest_seq DESC) = 1
+"""
+
+STORE_UPSERT_SQL = _STORE_UNION_SQL
+LIVE_POLL_INGEST_SQL = _STORE_UNION_SQL
+
+_PM25_INDEX_SQL = BANDS_SQL.format(x="pm25")
+
+_ARCHIVE_SQL = f"""
+air_json AS (
+  SELECT ingest_seq, city, payload::JSON AS j FROM archive_air WHERE json_valid(payload)
+),
+air_usable AS (
+  SELECT * FROM air_json
+  WHERE json_type(j, '$.hourly') = 'OBJECT' AND json_type(j, '$.hourly.time') = 'ARRAY'
+    AND coalesce(json_type(j, '$.hourly.pm2_5') = 'ARRAY' AND json_array_length(j, '$.hourly.pm2_5') = json_array_length(j, '$.hourly.time'), false)
+    AND coalesce(json_type(j, '$.hourly.pm10') = 'ARRAY' AND json_array_length(j, '$.hourly.pm10') = json_array_length(j, '$.hourly.time'), false)
+    AND coalesce(json_type(j, '$.hourly.carbon_monoxide') = 'ARRAY' AND json_array_length(j, '$.hourly.carbon_monoxide') = json_array_length(j, '$.hourly.time'), false)
+    AND coalesce(json_type(j, '$.hourly.nitrogen_dioxide') = 'ARRAY' AND json_array_length(j, '$.hourly.nitrogen_dioxide') = json_array_length(j, '$.hourly.time'), false)
+    AND coalesce(json_type(j, '$.hourly.sulphur_dioxide') = 'ARRAY' AND json_array_length(j, '$.hourly.sulphur_dioxide') = json_array_length(j, '$.hourly.time'), false)
+    AND coalesce(json_type(j, '$.hourly.ozone') = 'ARRAY' AND json_array_length(j, '$.hourly.ozone') = json_array_length(j, '$.hourly.time'), false)
+),
+air_rows AS (
+  SELECT city, ingest_seq, TRY_CAST(t AS TIMESTAMP) AS "timestamp", pm25, pm10, co, no2, so2, o3,
+    CASE WHEN pm25 IS NULL THEN NULL ELSE {_PM25_INDEX_SQL} END AS aqi
+  FROM (
+    SELECT city, ingest_seq,
+      unnest(CAST(json_extract(j, '$.hourly.time') AS VARCHAR[])) AS t,
+      unnest(CAST(json_extract(j, '$.hourly.pm2_5') AS DOUBLE[])) AS pm25,
+      unnest(CAST(json_extract(j, '$.hourly.pm10') AS DOUBLE[])) AS pm10,
+      unnest(CAST(json_extract(j, '$.hourly.carbon_monoxide') AS DOUBLE[])) AS co,
+      unnest(CAST(json_extract(j, '$.hourly.nitrogen_dioxide') AS DOUBLE[])) AS no2,
+      unnest(CAST(json_extract(j, '$.hourly.sulphur_dioxide') AS DOUBLE[])) AS so2,
+      unnest(CAST(json_extract(j, '$.hourly.ozone') AS DOUBLE[])) AS o3
+    FROM air_usable
+  )
+),
+wx_json AS (
+  SELECT ingest_seq, city, payload::JSON AS j FROM archive_weather WHERE json_valid(payload)
+),
+wx_usable AS (
+  SELECT * FROM wx_json
+  WHERE json_type(j, '$.hourly') = 'OBJECT' AND json_type(j, '$.hourly.time') = 'ARRAY'
+    AND coalesce(json_type(j, '$.hourly.temperature_2m') = 'ARRAY' AND json_array_length(j, '$.hourly.temperature_2m') = json_array_length(j, '$.hourly.time'), false)
+    AND coalesce(json_type(j, '$.hourly.relative_humidity_2m') = 'ARRAY' AND json_array_length(j, '$.hourly.relative_humidity_2m') = json_array_length(j, '$.hourly.time'), false)
+    AND coalesce(json_type(j, '$.hourly.wind_speed_10m') = 'ARRAY' AND json_array_length(j, '$.hourly.wind_speed_10m') = json_array_length(j, '$.hourly.time'), false)
+    AND coalesce(json_type(j, '$.hourly.wind_direction_10m') = 'ARRAY' AND json_array_length(j, '$.hourly.wind_direction_10m') = json_array_length(j, '$.hourly.time'), false)
+),
+wx_rows AS (
+  SELECT city, ingest_seq, TRY_CAST(t AS TIMESTAMP) AS "timestamp", temperature, humidity,
+    CAST(NULL AS DOUBLE) AS pressure, wind_speed, wind_deg, 'Unknown' AS weather
+  FROM (
+    SELECT city, ingest_seq,
+      unnest(CAST(json_extract(j, '$.hourly.time') AS VARCHAR[])) AS t,
+      unnest(CAST(json_extract(j, '$.hourly.temperature_2m') AS DOUBLE[])) AS temperature,
+      unnest(CAST(json_extract(j, '$.hourly.relative_humidity_2m') AS DOUBLE[])) AS humidity,
+      unnest(CAST(json_extract(j, '$.hourly.wind_speed_10m') AS DOUBLE[])) AS wind_speed,
+      unnest(CAST(json_extract(j, '$.hourly.wind_direction_10m') AS DOUBLE[])) AS wind_deg
+    FROM wx_usable
+  )
+),
+air_last AS (
+  SELECT * FROM air_rows QUALIFY row_number() OVER (PARTITION BY city, "timestamp" ORDER BY ingest_seq DESC) = 1
+),
+wx_last AS (
+  SELECT * FROM wx_rows QUALIFY row_number() OVER (PARTITION BY city, "timestamp" ORDER BY ingest_seq DESC) = 1
+),
+joined AS (
+  SELECT a.city, a."timestamp", a.ingest_seq, a.pm25, a.pm10, a.co, a.no2, a.so2, a.o3, a.aqi,
+    w.temperature, w.humidity, w.pressure, w.wind_speed, w.wind_deg, w.weather
+  FROM air_last a LEFT JOIN wx_last w ON a.city = w.city AND a."timestamp" = w."timestamp"
+),
+backfill AS (
+  SELECT "timestamp", pm25, pm10, co, no2, so2, o3, aqi, city, temperature, humidity, pressure, wind_speed, wind_deg,
+    weather, CAST(hour("timestamp") AS INTEGER) AS hour, CAST(isodow("timestamp") - 1 AS INTEGER) AS day_of_week,
+    CAST(month("timestamp") AS INTEGER) AS month, ingest_seq
+  FROM joined
+)"""
+
+ARCHIVE_AIR_ROWS_SQL = f"""
+WITH {_ARCHIVE_SQL}
+SELECT city, ingest_seq, "timestamp", pm25, pm10, co, no2, so2, o3, aqi FROM air_rows
+"""
+
+ARCHIVE_WEATHER_ROWS_SQL = f"""
+WITH {_ARCHIVE_SQL}
+SELECT city, ingest_seq, "timestamp", temperature, humidity, pressure, wind_speed, wind_deg, weather FROM wx_rows
+"""
+
+ARCHIVE_JOIN_SQL = f"""
+WITH {_ARCHIVE_SQL}
+SELECT * FROM joined
+"""
+
+ARCHIVE_BACKFILL_SQL = f"""
+WITH {_ARCHIVE_SQL}
+SELECT * FROM backfill
+"""
+
+BACKFILL_REPLACE_DATES_SQL = f"""
+WITH {_ARCHIVE_SQL}
+SELECT * FROM backfill
+UNION ALL
+SELECT {_STORE_COLUMNS_SQL} FROM observations o
+WHERE NOT EXISTS (
+  SELECT 1 FROM backfill b WHERE b.city = o.city AND CAST(b."timestamp" AS DATE) = CAST(o."timestamp" AS DATE)
+)
+"""
+
+
 # ---------------------------------------------------------------- live polls
 
 def live_air_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,18 @@ CASES = [
     (ingest.store_read, ingest.STORE_READ_SQL),
     (ingest.series_filter, ingest.SERIES_FILTER_SQL),
     (ingest.backfill_window, ingest.BACKFILL_WINDOW_SQL),
+    (ingest.live_air_readings, ingest.LIVE_AIR_READINGS_SQL),
+    (ingest.live_weather_readings, ingest.LIVE_WEATHER_READINGS_SQL),
+    (ingest.live_poll_pairing, ingest.LIVE_POLL_PAIRING_SQL),
+    (ingest.payload_quarantine, ingest.PAYLOAD_QUARANTINE_SQL),
+    (ingest.union_observations, ingest.UNION_OBSERVATIONS_SQL),
+    (ingest.store_upsert, ingest.STORE_UPSERT_SQL),
+    (ingest.live_poll_ingest, ingest.LIVE_POLL_INGEST_SQL),
+    (ingest.archive_air_rows, ingest.ARCHIVE_AIR_ROWS_SQL),
+    (ingest.archive_weather_rows, ingest.ARCHIVE_WEATHER_ROWS_SQL),
+    (ingest.archive_join, ingest.ARCHIVE_JOIN_SQL),
+    (ingest.archive_backfill, ingest.ARCHIVE_BACKFILL_SQL),
+    (ingest.backfill_replace_dates, ingest.BACKFILL_REPLACE_DATES_SQL),
     (training.median_impute, training.MEDIAN_IMPUTE_SQL),
     (training.ordered_split, training.ORDERED_SPLIT_SQL),
     (training.heuristic_backtest, training.HEURISTIC_BACKTEST_SQL),
