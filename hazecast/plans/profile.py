@@ -123,6 +123,29 @@ LIMIT 10
 """
 
 
+def _section_sql(section: str, sql: str, bucket: str, stats: list[str]) -> str:
+    parts = [
+        f"SELECT '{section}' AS section, CAST({bucket} AS VARCHAR) AS bucket, '{st}' AS statistic, "
+        f"CAST({st} AS DOUBLE) AS value FROM ({sql})"
+        for st in stats
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+PROFILE_REPORT_SQL = "\nUNION ALL\n".join(
+    [
+        _section_sql("counts", DATASET_COUNTS_SQL, "'all'", ["row_count", "date_count", "city_count"]),
+        _section_sql("summary", SUMMARY_STATS_SQL, "measure", ["n", "mean", "std", "min", "q1", "median", "q3", "max"]),
+        _section_sql("monthly", MONTHLY_PROFILE_SQL, "month", ["mean", "max", "min", "std"]),
+        _section_sql("weekday", WEEKDAY_PROFILE_SQL, "day_of_week", ["mean", "max", "min"]),
+        _section_sql("hourly", HOURLY_PROFILE_SQL, "hour", ["mean", "max", "min"]),
+        _section_sql("correlation", TARGET_CORRELATIONS_SQL, "measure", ["r"]),
+        _section_sql("category", CATEGORY_DISTRIBUTION_SQL, "category", ["n", "pct"]),
+        _section_sql("worst", WORST_READINGS_SQL, "rank", ["aqi", "pm25"]),
+    ]
+)
+
+
 def dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows, distinct dates and distinct cities."""
     return prof.dataset_counts(common.observations(spark, data_dir))

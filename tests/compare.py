@@ -25,6 +25,8 @@ def duck(sql: str, data_dir: str) -> pd.DataFrame:
 def _norm_value(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm_value(x) for x in v)
     if isinstance(v, float):
         return None if np.isnan(v) else v
     if isinstance(v, (pd.Timestamp, dt.datetime)):
@@ -50,7 +52,10 @@ def _rows(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def _sort_key(row):
-    return tuple((0, "") if v is None else (1, round(v, 6) if isinstance(v, float) else v) for v in row)
+    return tuple(
+        (0, "") if v is None else (1, round(v, 6) if isinstance(v, float) else (str(v) if isinstance(v, tuple) else v))
+        for v in row
+    )
 
 
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-7, abs_: float = 1e-7, ordered: bool = False):
@@ -65,7 +70,14 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float =
         e = sorted(e, key=_sort_key)
     for i, (ra, re_) in enumerate(zip(a, e)):
         for c, va, ve in zip(cols, ra, re_):
-            if isinstance(va, float) or isinstance(ve, float):
+            if isinstance(va, tuple) and isinstance(ve, tuple):
+                assert len(va) == len(ve), f"row {i} col {c}: {va} != {ve}"
+                for xa, xe in zip(va, ve):
+                    if xa is None or xe is None:
+                        assert xa is None and xe is None, f"row {i} col {c}: {va} != {ve}"
+                    else:
+                        assert abs(xa - xe) <= abs_ + rel * abs(xe), f"row {i} col {c}: {va} != {ve}"
+            elif isinstance(va, float) or isinstance(ve, float):
                 if va is None or ve is None:
                     assert va is None and ve is None, f"row {i} col {c}: {va} != {ve}\n{ra}\n{re_}"
                 else:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from hazecast.plans import dashboard, features, index, ingest, profile, training
+from hazecast.plans import dashboard, features, index, ingest, profile, streams, training
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -15,6 +15,11 @@ CASES = [
     (features.time_basis_features, features.TIME_BASIS_FEATURES_SQL),
     (features.labelled_rows, features.LABELLED_ROWS_SQL),
     (features.training_gate, features.TRAINING_GATE_SQL),
+    (features.serving_features, features.SERVING_FEATURES_SQL),
+    (features.align_features, features.ALIGN_FEATURES_SQL),
+    (streams.poll_stream_ingest, streams.POLL_STREAM_INGEST_SQL),
+    (streams.stream_alerts, streams.STREAM_ALERTS_SQL),
+    (profile.profile_report, profile.PROFILE_REPORT_SQL),
     (index.pm25_index, index.PM25_INDEX_SQL),
     (index.pm25_index_truncated, index.PM25_INDEX_TRUNCATED_SQL),
     (index.index_category, index.INDEX_CATEGORY_SQL),
