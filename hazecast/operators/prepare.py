@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.operators.quantiles import exact_quantiles
 from hazecast.operators.sequence import POS, with_positions
 
 
-def fit_medians(df: DataFrame, features: list[str]) -> dict[str, float]:
+def fit_medians(df: DataFrame, features: list[str], collect_limit: int = 100_000) -> dict[str, float]:
     """Exact median of each feature's non-NULL values (midpoint for an even count); 0 for an empty column.
 
-    One aggregation; only ``len(features)`` numbers reach the driver.
+    Found by distributed selection (``exact_quantiles``), so memory stays
+    bounded even for features whose values are nearly all distinct.
     """
-    row = df.agg(*[F.median(F.col(c)).alias(c) for c in features]).collect()[0]
-    return {c: (float(row[c]) if row[c] is not None else 0.0) for c in features}
+    med = exact_quantiles(df, features, [0.5], collect_limit=collect_limit)
+    return {c: (med[c][0] if med[c][0] is not None else 0.0) for c in features}
 
 
 def impute(df: DataFrame, medians: dict[str, float]) -> DataFrame:
