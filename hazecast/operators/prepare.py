@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.operators.quantiles import exact_quantiles
@@ -24,22 +24,50 @@ def impute(df: DataFrame, medians: dict[str, float]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(v)) for c, v in medians.items()})
 
 
-def ordered_split(df: DataFrame, keys=("city",), time: str = "timestamp", test_fraction_denominator: int = 5) -> DataFrame:
-    """Label each series' rows 'train' or 'test' in time order; the last fifth, rounded up, is 'test'.
+def ordered_split(
+    df: DataFrame,
+    keys=("city",),
+    time: str = "timestamp",
+    test_fraction_denominator: int = 5,
+    scope: str = "series",
+    gap: int = 0,
+) -> DataFrame:
+    """Label rows 'train' or 'test' in time order; the last fifth, rounded up, is 'test'.
 
-    Positions come from per-day counts (no whole-series window) and series
-    sizes from one aggregation, so a long series is never one task.
+    ``scope="series"`` cuts each series separately. ``scope="global"`` makes
+    the literal cut of one table sorted by series, then time: the last fifth
+    of all rows, which holds out the last series. ``gap`` drops that many
+    training rows just before each series' holdout (split 'gap'), so labels
+    counted 72 rows ahead do not reach into the holdout.
+
+    Positions come from per-day counts (no whole-series window) and sizes from
+    one aggregation, so a long series is never one task.
     """
     keys = list(keys)
+    d = test_fraction_denominator
     positioned = with_positions(df, keys, time)
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m"))
-    d = test_fraction_denominator
-    n_test = F.floor((F.col("_m") + F.lit(d - 1)) / F.lit(d))
-    return (
-        positioned.join(sizes, keys)
-        .withColumn("split", F.when(F.col(POS) > F.col("_m") - n_test, "test").otherwise("train"))
-        .drop(POS, "_m")
+    if scope == "series":
+        n_test = F.floor((F.col("_m") + F.lit(d - 1)) / F.lit(d))
+        rows = positioned.join(sizes, keys).withColumn("_cut", F.col("_m") - n_test).withColumn("_at", F.col(POS))
+    elif scope == "global":
+        order = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = sizes.withColumn("_before", F.coalesce(F.sum("_m").over(order), F.lit(0)))
+        total = F.sum("_m").over(Window.partitionBy(F.lit(1)))
+        offsets = offsets.withColumn("_total", total)
+        rows = (
+            positioned.join(offsets, keys)
+            .withColumn("_at", F.col("_before") + F.col(POS))
+            .withColumn("_cut", F.col("_total") - F.floor((F.col("_total") + F.lit(d - 1)) / F.lit(d)))
+        )
+    else:
+        raise ValueError(f"unknown scope: {scope}")
+    split = (
+        F.when(F.col("_at") > F.col("_cut"), "test")
+        .when(F.col("_at") > F.col("_cut") - F.lit(gap), "gap")
+        .otherwise("train")
     )
+    return rows.withColumn("split", split).drop(POS, "_m", "_cut", "_at", "_before", "_total")
 
 
 def fit_scaler(train: DataFrame, features: list[str]) -> tuple[list[float], list[float]]:

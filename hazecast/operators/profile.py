@@ -17,6 +17,15 @@ SUMMARY_MEASURES = ["aqi", "pm25", "pm10", "temperature", "humidity"]
 CORRELATION_MEASURES = ["pm25", "pm10", "o3", "no2", "so2", "co", "temperature", "humidity", "wind_speed"]
 
 
+def rounded(df: DataFrame, digits: int | None) -> DataFrame:
+    """Round every double column half-to-even to ``digits`` places, for display; None keeps full precision."""
+    if digits is None:
+        return df
+    from pyspark.sql.types import DoubleType
+
+    return df.withColumns({f.name: F.bround(f.name, digits) for f in df.schema.fields if isinstance(f.dataType, DoubleType)})
+
+
 def _stack(df: DataFrame, keep: list[str], blocks: list[tuple[str, list[Column]]], names: list[str]) -> DataFrame:
     """Turn one wide row per group into one row per named block of columns."""
     arr = F.array(*[F.struct(F.lit(label).alias(names[0]), *[c.alias(n) for c, n in zip(cols, names[1:])]) for label, cols in blocks])

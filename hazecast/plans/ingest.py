@@ -354,11 +354,19 @@ def backfill_rows(air_raw: DataFrame, weather_raw: DataFrame) -> DataFrame:
     return with_calendar(joined).select(*STORE_NAMES)
 
 
-def run_backfill(spark: SparkSession, air_raw: DataFrame, weather_raw: DataFrame, store_path: str, replace: str = "store", staging_root: str | None = None) -> dict:
+def run_backfill(
+    spark: SparkSession,
+    air_raw: DataFrame,
+    weather_raw: DataFrame,
+    store_path: str,
+    replace: str = "store",
+    staging_root: str | None = None,
+    fmt: str = "parquet",
+) -> dict:
     """The backfill job: archive responses become the store.
 
     ``replace="store"`` writes the rows as the whole new store (partitioned by
-    date); ``replace="dates"`` rewrites only the (city, date) slices the
+    date, Parquet or headed CSV by ``fmt``); ``replace="dates"`` rewrites only the (city, date) slices the
     archives cover and keeps every other stored row. Unusable responses are
     skipped and counted.
     """
@@ -367,7 +375,7 @@ def run_backfill(spark: SparkSession, air_raw: DataFrame, weather_raw: DataFrame
     rows = backfill_rows(air_raw, weather_raw)
     if replace == "store":
         with writer_lock(spark, store_path):
-            write_store(rows, store_path)
+            write_store(rows, store_path, fmt=fmt)
     elif replace == "dates":
         replace_dates(spark, rows, store_path, staging_root or scratch_path(spark, "staging"))
     else:

@@ -150,17 +150,24 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def prepare(store: DataFrame, min_rows: int = MIN_ROWS) -> Prepared:
-    """Labelled rows, imputed, split and scaled; raises ``NotEnoughRows`` below the gate."""
+def prepare(store: DataFrame, min_rows: int = MIN_ROWS, fit_on: str = "all", scope: str = "series", gap: int = 0) -> Prepared:
+    """Labelled rows, imputed, split and scaled; raises ``NotEnoughRows`` below the gate.
+
+    ``fit_on="all"`` takes medians over every labelled row, holdout included;
+    ``fit_on="train"`` takes them over training rows only. ``scope`` and
+    ``gap`` choose the split (see ``operators.prepare.ordered_split``).
+    """
     labelled = _cut(feat.labelled_table(store))
     n = labelled.count()
     if n < min_rows:
         raise NotEnoughRows(f"need {min_rows} labelled rows, got {n}")
     features = feat.feature_columns(labelled)
-    medians = prep.fit_medians(labelled, features)
-    split = _cut(prep.ordered_split(prep.impute(labelled, medians)))
-    means, scales = prep.fit_scaler(split.filter(F.col("split") == "train"), features)
-    rows = prep.scale(split, features, means, scales)
+    split = _cut(prep.ordered_split(labelled, scope=scope, gap=gap))
+    fit_rows = split if fit_on == "all" else split.filter(F.col("split") == "train")
+    medians = prep.fit_medians(fit_rows, features)
+    imputed = prep.impute(split, medians)
+    means, scales = prep.fit_scaler(imputed.filter(F.col("split") == "train"), features)
+    rows = prep.scale(imputed, features, means, scales)
     return Prepared(rows, features, medians, means, scales, n)
 
 

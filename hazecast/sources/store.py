@@ -68,15 +68,15 @@ def with_partition(df: DataFrame) -> DataFrame:
     return df.withColumn(PARTITION_COLUMN, reading_date("timestamp"))
 
 
-def write_store(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write rows as the whole store, partitioned by local date."""
-    (
-        with_partition(conform(df))
-        .repartition(PARTITION_COLUMN)
-        .write.mode(mode)
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(path)
-    )
+def write_store(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet") -> None:
+    """Write rows as the whole store, partitioned by local date (Parquet, or headed CSV)."""
+    writer = with_partition(conform(df)).repartition(PARTITION_COLUMN).write.mode(mode).partitionBy(PARTITION_COLUMN)
+    if fmt == "parquet":
+        writer.parquet(path)
+    elif fmt == "csv":
+        writer.option("header", "true").csv(path)
+    else:
+        raise ValueError(f"unsupported store format: {fmt}")
 
 
 @contextlib.contextmanager

@@ -101,3 +101,26 @@ def test_forest_and_network_learn_the_signal(spark):
     net = fit_mlp(train, "x", ["y1", "y2", "y3"], "valid", hidden=(16, 8), max_iter=300, lr=0.01, partitions=2)
     pdf = mlp_predictions(test, "x", net, ["p1", "p2", "p3"]).toPandas()
     assert _r2(pdf, "p1", "y1") > 0.8
+
+
+def test_global_split_and_gap(spark):
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [("a", t0 + dt.timedelta(hours=i)) for i in range(6)] + [("b", t0 + dt.timedelta(hours=i)) for i in range(4)]
+    df = spark.createDataFrame(rows, "city string, timestamp timestamp_ntz")
+    got = {(r["city"], r["timestamp"].hour): r["split"] for r in prep.ordered_split(df, scope="global").collect()}
+    assert [k for k, v in sorted(got.items()) if v == "test"] == [("b", 2), ("b", 3)]
+    gapped = {(r["city"], r["timestamp"].hour): r["split"] for r in prep.ordered_split(df, gap=2).collect()}
+    assert [gapped[("a", h)] for h in range(6)] == ["train", "train", "gap", "gap", "test", "test"]
+
+
+def test_store_round_trips_through_csv(spark):
+    import os
+    import tempfile
+
+    from hazecast.sources.store import read_store, write_store
+
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-store-"), "store")
+    df = spark.createDataFrame([("a", dt.datetime(2024, 1, 1, 3), 12.5, 7)], "city string, timestamp timestamp_ntz, aqi double, ingest_seq bigint")
+    write_store(df, path, fmt="csv")
+    r = read_store(spark, path, fmt="csv").first()
+    assert (r["city"], r["timestamp"], r["aqi"], r["ingest_seq"], r["wind_deg"]) == ("a", dt.datetime(2024, 1, 1, 3), 12.5, 7, None)
