@@ -410,7 +410,7 @@ def date_window(as_of: dt.date = BACKFILL_AS_OF, days: int = BACKFILL_DAYS, star
 def filter_date_range(df: DataFrame, as_of: dt.date = BACKFILL_AS_OF, days: int = BACKFILL_DAYS, start=None, end=None) -> DataFrame:
     """Rows whose local date lies in the backfill window, both ends included."""
     lo, hi = date_window(as_of, days, start, end)
-    return df.filter(reading_date("timestamp").between(F.lit(lo), F.lit(hi)))
+    return df.filter(reading_date("timestamp").between(F.lit(lo.isoformat()).cast("date"), F.lit(hi.isoformat()).cast("date")))
 
 
 def backfill_window(spark: SparkSession, data_dir: str) -> DataFrame:

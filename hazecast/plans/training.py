@@ -384,7 +384,7 @@ def daily_training_run(spark: SparkSession, data_dir: str, as_of: dt.date = dt.d
     weather = common.archive(spark, data_dir, "weather")
     lo, hi = ingest.date_window(as_of, days)
     rows = ingest.backfill_rows(air, weather)
-    rows = rows.filter(F.to_date("timestamp").between(F.lit(lo), F.lit(hi)))
+    rows = ingest.filter_date_range(rows, as_of, days)
     ingest.replace_dates(spark, rows, store_path, scratch_path(spark, "staging"))
     store = ingest.keep_last(ingest.read_store(spark, store_path))
     model_path = scratch_path(spark, "model")
