@@ -9,7 +9,7 @@ from hazecast.operators.quantiles import exact_quantiles
 from hazecast.operators.sequence import POS, with_positions
 
 
-def fit_medians(df: DataFrame, features: list[str], collect_limit: int = 100_000) -> dict[str, float]:
+def fit_medians(df: DataFrame, features: list[str], collect_limit: int = 20_000) -> dict[str, float]:
     """Exact median of each feature's non-NULL values (midpoint for an even count); 0 for an empty column.
 
     Found by distributed selection (``exact_quantiles``), so memory stays

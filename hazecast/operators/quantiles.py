@@ -31,7 +31,7 @@ def exact_quantiles(
     columns: list[str],
     probs: list[float],
     accuracy: int = 10000,
-    collect_limit: int = 100_000,
+    collect_limit: int = 20_000,
     max_rounds: int = 20,
 ) -> dict[str, list[float | None]]:
     """Quantiles of each column's non-NULL values with linear interpolation between order statistics.
@@ -63,15 +63,18 @@ def exact_quantiles(
                 s[4] = s[0]
             elif s[3] <= collect_limit:
                 small.append(k)
-        for c in {k[0] for k in small}:
-            keys = [k for k in small if k[0] == c]
-            conds = [_inside(c, state[k]) for k in keys]
-            rows = df.filter(_any(conds)).select(c).collect()
-            values = sorted(r[0] for r in rows)
-            for k in keys:
-                lo, hi, below, _, _ = state[k]
-                within = [v for v in values if (lo is None or v >= lo) and (hi is None or v <= hi)]
-                state[k][4] = within[k[1] - below - 1]
+        if small:
+            # One pass collects every small bracket: each column keeps a value only inside its own brackets.
+            cols = sorted({k[0] for k in small})
+            inside = {c: _any([_inside(c, state[k]) for k in small if k[0] == c]) for c in cols}
+            picked = df.select(*[F.when(inside[c], F.col(c)).alias(c) for c in cols]).filter(_any(list(inside.values())))
+            rows = picked.collect()
+            for c in cols:
+                values = sorted(r[c] for r in rows if r[c] is not None)
+                for k in [k for k in small if k[0] == c]:
+                    lo, hi, below, _, _ = state[k]
+                    within = [v for v in values if (lo is None or v >= lo) and (hi is None or v <= hi)]
+                    state[k][4] = within[k[1] - below - 1]
         big = [k for k in open_keys if state[k][4] is None]
         if not big:
             continue
