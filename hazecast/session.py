@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "hazecast", shuffle_partitions: int | None = None) -> SparkSession:
@@ -58,6 +58,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/hazecast/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all task slots before CPU-heavy per-row work.
+
+    A small file may scan as one or two partitions (one per row group);
+    decoding JSON there would leave most cores idle. Inputs that already have
+    at least as many partitions as the cluster has slots are left as they are,
+    so large scans pay no extra shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True if ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.calendar import with_calendar
+from hazecast.session import spread
 
 # Air response fields: output column -> (JSON path, type).
 LIVE_AIR_FIELDS = {
@@ -71,7 +72,7 @@ def parse_polls(raw: DataFrame) -> DataFrame:
     wall clock), ``observed_at`` (weather epoch as an instant) and
     ``reject_reason``: the first failed check, NULL for a usable poll.
     """
-    parsed = raw.withColumns(
+    parsed = spread(raw).withColumns(
         {"_air": F.try_parse_json("air_payload"), "_wx": F.try_parse_json("weather_payload")}
     )
     air = F.col("_air")
