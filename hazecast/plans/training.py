@@ -3,9 +3,9 @@
 The training job: labelled feature rows -> gate -> median imputation -> split
 per city in time order -> scaling fitted on training rows -> ridge, forest and
 network fits -> holdout metrics per horizon -> the model with the lowest mean
-RMSE -> bundle and report tables. Intermediate tables are cut from their
-lineage with ``checkpoint()`` in the session's shared folder, so a lost
-executor costs a recomputation of one stage, not of the whole chain.
+RMSE -> bundle and report tables. Intermediate tables are written to the
+session's shared folder and read back, cutting their lineage, so a lost
+executor costs a re-read of one table, not a recomputation of the whole chain.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from hazecast.operators import features as feat
 from hazecast.operators import forecast as fc
 from hazecast.operators import prepare as prep
 from hazecast.plans import common
-from hazecast.session import scratch_path, shared_dir
+from hazecast.session import cut_lineage, scratch_path, shared_dir
 from hazecast.sources import reports
 
 MIN_ROWS = 72
@@ -146,8 +146,7 @@ class Prepared:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return cut_lineage(df, "training")
 
 
 def prepare(store: DataFrame, min_rows: int = MIN_ROWS, fit_on: str = "all", scope: str = "series", gap: int = 0) -> Prepared:

@@ -58,6 +58,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/hazecast/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def cut_lineage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and continue from that table.
+
+    The plan runs once (``checkpoint()`` on an uncached plan runs it twice),
+    later stages read only the columns they need, and a lost executor costs a
+    re-read of the table rather than a recomputation of everything before it.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over all task slots before CPU-heavy per-row work.
 
