@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.calendar import hour_of_day, month_of_year, reading_date, weekday
 from hazecast.functions.index import SHORT_CATEGORIES, category, severity
+from hazecast.operators.quantiles import exact_quantiles
 
 SUMMARY_MEASURES = ["aqi", "pm25", "pm10", "temperature", "humidity"]
 CORRELATION_MEASURES = ["pm25", "pm10", "o3", "no2", "so2", "co", "temperature", "humidity", "wind_speed"]
@@ -60,38 +61,46 @@ def summary_stats(df: DataFrame, measures=SUMMARY_MEASURES, by=()) -> DataFrame:
 
     One aggregation computes all measures side by side; the wide row is then
     stacked into one row per measure, so rows are never multiplied before the
-    shuffle.
+    shuffle. Pooled quartiles (no ``by``) come from exact distributed selection
+    (``operators.quantiles``), which never gathers all values of a measure in
+    one task; per-group quartiles use Spark's exact ``percentile``, whose
+    buffer holds the distinct values of one group.
     """
     by = list(by)
     aggs = []
-    blocks = []
     for m in measures:
         x = F.col(m)
-        q = F.percentile(x, [0.25, 0.5, 0.75])
         aggs += [
             F.count(x).alias(f"{m}__n"),
             F.avg(x).alias(f"{m}__mean"),
             F.stddev_samp(x).alias(f"{m}__std"),
             F.min(x).alias(f"{m}__min"),
-            q.alias(f"{m}__q"),
             F.max(x).alias(f"{m}__max"),
         ]
-        blocks.append(
-            (
-                m,
-                [
-                    F.col(f"{m}__n"),
-                    F.col(f"{m}__mean"),
-                    F.col(f"{m}__std"),
-                    F.col(f"{m}__min"),
-                    F.col(f"{m}__q")[0],
-                    F.col(f"{m}__q")[1],
-                    F.col(f"{m}__q")[2],
-                    F.col(f"{m}__max"),
-                ],
-            )
-        )
+        if by:
+            aggs.append(F.percentile(x, [0.25, 0.5, 0.75]).alias(f"{m}__q"))
     wide = df.groupBy(*by).agg(*aggs)
+    if not by:
+        quartiles = exact_quantiles(df.select(*measures), list(measures), [0.25, 0.5, 0.75])
+        wide = wide.withColumns(
+            {f"{m}__q": F.array(*[F.lit(v).cast("double") for v in quartiles[m]]) for m in measures}
+        )
+    blocks = [
+        (
+            m,
+            [
+                F.col(f"{m}__n"),
+                F.col(f"{m}__mean"),
+                F.col(f"{m}__std"),
+                F.col(f"{m}__min"),
+                F.col(f"{m}__q")[0],
+                F.col(f"{m}__q")[1],
+                F.col(f"{m}__q")[2],
+                F.col(f"{m}__max"),
+            ],
+        )
+        for m in measures
+    ]
     return _stack(wide, by, blocks, ["measure", "n", "mean", "std", "min", "q1", "median", "q3", "max"])
 
 
