@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ def exact_quantiles(
     columns: list[str],
     probs: list[float],
     accuracy: int = 10000,
-    collect_limit: int = 20_000,
+    collect_limit: int = 100_000,
     max_rounds: int = 20,
 ) -> dict[str, list[float | None]]:
     """Quantiles of each column's non-NULL values with linear interpolation between order statistics.
@@ -68,13 +69,13 @@ def exact_quantiles(
             cols = sorted({k[0] for k in small})
             inside = {c: _any([_inside(c, state[k]) for k in small if k[0] == c]) for c in cols}
             picked = df.select(*[F.when(inside[c], F.col(c)).alias(c) for c in cols]).filter(_any(list(inside.values())))
-            rows = picked.collect()
+            table = picked.toArrow()
             for c in cols:
-                values = sorted(r[c] for r in rows if r[c] is not None)
+                values = np.sort(table.column(c).drop_null().to_numpy(zero_copy_only=False).astype(float))
                 for k in [k for k in small if k[0] == c]:
                     lo, hi, below, _, _ = state[k]
-                    within = [v for v in values if (lo is None or v >= lo) and (hi is None or v <= hi)]
-                    state[k][4] = within[k[1] - below - 1]
+                    start = 0 if lo is None else int(np.searchsorted(values, lo, side="left"))
+                    state[k][4] = float(values[start + k[1] - below - 1])
         big = [k for k in open_keys if state[k][4] is None]
         if not big:
             continue
