@@ -122,12 +122,13 @@ def merge_partitions(
         touched = [r[0] for r in updates.select(partition_column).distinct().collect()]
         if not touched:
             return []
-        if path_exists(spark, path):
-            existing = spark.read.schema(updates.schema).parquet(path).filter(F.col(partition_column).isin(touched))
-            merged = latest_rows(existing.unionByName(updates), keys, order)
-        else:
-            merged = latest_rows(updates, keys, order)
-        merged = merged.select(*updates.columns)
+        if not path_exists(spark, path):
+            # A new table: nothing is read from the target, so it is written directly.
+            fresh = latest_rows(updates, keys, order).select(*updates.columns)
+            fresh.repartition(partition_column).write.mode("overwrite").partitionBy(partition_column).parquet(path)
+            return touched
+        existing = spark.read.schema(updates.schema).parquet(path).filter(F.col(partition_column).isin(touched))
+        merged = latest_rows(existing.unionByName(updates), keys, order).select(*updates.columns)
         merged.repartition(partition_column).write.mode("overwrite").partitionBy(partition_column).parquet(staging)
     finally:
         updates.unpersist()
