@@ -1,6 +1,9 @@
 """The observation store: declared-schema reads, date-partitioned writes and merges.
 
-The store is Parquet partitioned by the local ``date`` of ``timestamp``. A merge
+The store is Parquet partitioned by the local ``date`` of ``timestamp``. Writes
+group rows by date with a ``rebalance`` hint rather than ``repartition(date)``:
+adaptive execution then splits a date that holds a large share of the rows over
+several tasks and files instead of one, and merges small ones. A merge
 rewrites only the date partitions a batch touches: merged partitions are staged
 in a separate folder first and then swapped in with a dynamic partition
 overwrite, so readers never see a half-merged partition and other partitions
@@ -70,7 +73,7 @@ def with_partition(df: DataFrame) -> DataFrame:
 
 def write_store(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet") -> None:
     """Write rows as the whole store, partitioned by local date (Parquet, or headed CSV)."""
-    writer = with_partition(conform(df)).repartition(PARTITION_COLUMN).write.mode(mode).partitionBy(PARTITION_COLUMN)
+    writer = with_partition(conform(df)).hint("rebalance", PARTITION_COLUMN).write.mode(mode).partitionBy(PARTITION_COLUMN)
     if fmt == "parquet":
         writer.parquet(path)
     elif fmt == "csv":
@@ -125,16 +128,16 @@ def merge_partitions(
         if not path_exists(spark, path):
             # A new table: nothing is read from the target, so it is written directly.
             fresh = latest_rows(updates, keys, order).select(*updates.columns)
-            fresh.repartition(partition_column).write.mode("overwrite").partitionBy(partition_column).parquet(path)
+            fresh.hint("rebalance", partition_column).write.mode("overwrite").partitionBy(partition_column).parquet(path)
             return touched
         existing = spark.read.schema(updates.schema).parquet(path).filter(F.col(partition_column).isin(touched))
         merged = latest_rows(existing.unionByName(updates), keys, order).select(*updates.columns)
-        merged.repartition(partition_column).write.mode("overwrite").partitionBy(partition_column).parquet(staging)
+        merged.hint("rebalance", partition_column).write.mode("overwrite").partitionBy(partition_column).parquet(staging)
     finally:
         updates.unpersist()
     staged = spark.read.schema(updates.schema).parquet(staging)
     (
-        staged.repartition(partition_column)
+        staged.hint("rebalance", partition_column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_column)
@@ -175,11 +178,11 @@ def replace_dates(spark: SparkSession, rows: DataFrame, path: str, staging_root:
             merged = new.unionByName(kept)
         else:
             merged = new
-        merged.repartition(PARTITION_COLUMN).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(staging)
+        merged.hint("rebalance", PARTITION_COLUMN).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(staging)
         (
             spark.read.schema(new.schema)
             .parquet(staging)
-            .repartition(PARTITION_COLUMN)
+            .hint("rebalance", PARTITION_COLUMN)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION_COLUMN)
