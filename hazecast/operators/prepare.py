@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.operators.quantiles import exact_quantiles
-from hazecast.operators.sequence import POS, with_positions
+from hazecast.operators.sequence import POS, SIZE, with_positions
 
 
 def fit_medians(df: DataFrame, features: list[str], collect_limit: int = 100_000) -> dict[str, float]:
@@ -40,23 +40,23 @@ def ordered_split(
     training rows just before each series' holdout (split 'gap'), so labels
     counted 72 rows ahead do not reach into the holdout.
 
-    Positions come from per-day counts (no whole-series window) and sizes from
-    one aggregation, so a long series is never one task.
+    Positions and series sizes come from per-day counts (no whole-series
+    window, no per-series join), so a long series is never one task.
     """
     keys = list(keys)
     d = test_fraction_denominator
-    positioned = with_positions(df, keys, time)
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m"))
+    positioned = with_positions(df, keys, time, with_size=True).withColumnRenamed(SIZE, "_m")
     if scope == "series":
         n_test = F.floor((F.col("_m") + F.lit(d - 1)) / F.lit(d))
-        rows = positioned.join(sizes, keys).withColumn("_cut", F.col("_m") - n_test).withColumn("_at", F.col(POS))
+        rows = positioned.withColumn("_cut", F.col("_m") - n_test).withColumn("_at", F.col(POS))
     elif scope == "global":
+        sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m"))
         order = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
         offsets = sizes.withColumn("_before", F.coalesce(F.sum("_m").over(order), F.lit(0)))
         total = F.sum("_m").over(Window.partitionBy(F.lit(1)))
         offsets = offsets.withColumn("_total", total)
         rows = (
-            positioned.join(offsets, keys)
+            positioned.drop("_m").join(offsets, keys)
             .withColumn("_at", F.col("_before") + F.col(POS))
             .withColumn("_cut", F.col("_total") - F.floor((F.col("_total") + F.lit(d - 1)) / F.lit(d)))
         )

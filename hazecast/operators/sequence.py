@@ -21,22 +21,28 @@ from pyspark.sql import functions as F
 from hazecast.functions.calendar import reading_date
 
 POS = "_pos"
+SIZE = "_size"
 BLOCK = "_block"
 HOME = "_home"
 DEFAULT_BLOCK_ROWS = 4096
 
 
-def with_positions(df: DataFrame, keys: list[str], time: str) -> DataFrame:
+def with_positions(df: DataFrame, keys: list[str], time: str, with_size: bool = False) -> DataFrame:
     """Add ``_pos``: 1-based position of each row in its series, ordered by ``time``.
 
     Rows must be unique per (keys, time). The per-series work is a running sum
     over per-day counts (one row per series-day), so no task sees a whole series.
+    ``with_size=True`` also adds ``_size``, the series' row count, from the same
+    small table, so no per-series join is needed for it.
     """
     day = "_day"
     dated = df.withColumn(day, reading_date(time))
     counts = dated.groupBy(*keys, day).agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy(*keys).orderBy(day).rowsBetween(Window.unboundedPreceding, 0)
-    offsets = counts.select(*keys, day, (F.sum("_n").over(running) - F.col("_n")).alias("_offset"))
+    cols = [*keys, day, (F.sum("_n").over(running) - F.col("_n")).alias("_offset")]
+    if with_size:
+        cols.append(F.sum("_n").over(Window.partitionBy(*keys)).alias(SIZE))
+    offsets = counts.select(*cols)
     within = Window.partitionBy(*keys, day).orderBy(time)
     return (
         dated.join(offsets, [*keys, day])
