@@ -26,7 +26,7 @@ from hazecast.operators import features as feat
 from hazecast.operators import forecast as fc
 from hazecast.operators import prepare as prep
 from hazecast.plans import common
-from hazecast.session import cut_lineage, scratch_path, shared_dir
+from hazecast.session import cut_lineage, path_exists, scratch_path, shared_dir
 from hazecast.sources import reports
 
 MIN_ROWS = 72
@@ -360,7 +360,9 @@ def published_paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
 def ensure_published(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     """Publish a bundle for the folder if none is published yet; return its paths."""
     model_path, report_path = published_paths(spark, data_dir)
-    if bundles.load(spark, model_path) is None:
+    needed = [f"{model_path}/meta", f"{report_path}/evaluation", f"{report_path}/importance"]
+    needed += [f"{report_path}/forests/forest_{h}h" for h in HORIZONS]
+    if not all(path_exists(spark, p) for p in needed):
         run_training(spark, common.deduped(spark, data_dir), model_path, report_path)
     return model_path, report_path
 
