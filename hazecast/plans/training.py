@@ -1,7 +1,7 @@
 """Training, evaluation and model-backed forecasting.
 
-The training job: labelled feature rows -> gate -> median imputation -> split
-per city in time order -> scaling fitted on training rows -> ridge, forest and
+The training job: labelled feature rows -> gate -> split per city in time
+order -> median imputation -> scaling fitted on training rows -> ridge, forest and
 network fits -> holdout metrics per horizon -> the model with the lowest mean
 RMSE -> bundle and report tables. Intermediate tables are written to the
 session's shared folder and read back, cutting their lineage, so a lost
