@@ -28,3 +28,14 @@ def test_matches_numpy_with_narrowing(spark, limit):
     got = exact_quantiles(df, ["x", "y"], probs, accuracy=100, collect_limit=limit)
     for c, v in (("x", x), ("y", y)):
         assert got[c] == pytest.approx([float(np.quantile(v, p)) for p in probs], rel=0, abs=1e-12)
+
+
+def test_summary_of_empty_and_small_columns(spark):
+    from hazecast.operators.profile import summary_stats
+
+    df = spark.createDataFrame([(1.0, None), (2.0, None), (3.0, None), (4.0, None)], "a double, b double")
+    rows = {r["measure"]: r for r in summary_stats(df, ["a", "b"]).collect()}
+    a, b = rows["a"], rows["b"]
+    assert (a["n"], a["q1"], a["median"], a["q3"], a["min"], a["max"]) == (4, 1.75, 2.5, 3.25, 1.0, 4.0)
+    assert a["std"] == pytest.approx(1.290994, abs=1e-6)
+    assert b["n"] == 0 and all(b[c] is None for c in ("mean", "std", "min", "q1", "median", "q3", "max"))
