@@ -9,7 +9,6 @@ Everything here is DataFrame functions: no Python runs on the executors.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 import numpy as np
@@ -27,6 +26,8 @@ KEY_CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789
 RUN = r"[A-Za-z0-9+/_=-]{16,}"
 #: A run is random if this many times likelier as such, as a logarithm.
 RATIO = 10.0
+#: The weight of a character's general frequency, in pairs seen.
+PRIOR_PAIRS = 10.0
 MASK = "[SECRET]"
 _SPAN = "array<struct<start: int, kind: int, end: int>>"
 
@@ -94,24 +95,24 @@ def fit_markov(samples: DataFrame) -> np.ndarray:
     """Log-likelihood ratios of every two successive key characters, random against ordinary, as one flat table.
 
     Pairs are counted on the cluster; at most 66 x 66 counts of each class come
-    back. Every pair counts once more than seen. Without samples all ratios are 0.
+    back. What follows a character seldom seen is guessed from how common each
+    character is. Without samples all ratios are 0.
     """
     size = len(KEY_CHARACTERS)
     pairs = samples.where(F.length("value") > 1).select(
         "random",
         F.explode(F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda i: F.substring("value", i, F.lit(2)))).alias("pair"),
     )
-    counts = {False: [[1] * size for _ in range(size)], True: [[1] * size for _ in range(size)]}
+    counts = {False: np.zeros((size, size)), True: np.zeros((size, size))}
     for row in pairs.where(F.col("pair").rlike(r"^[A-Za-z0-9+/_=-]{2}$")).groupBy("random", "pair").count().collect():
         first, second = map(KEY_CHARACTERS.index, row["pair"])
-        counts[row["random"]][first][second] += row["count"]
-    return np.array(
-        [
-            math.log(r / sum(random)) - math.log(o / sum(ordinary))
-            for random, ordinary in zip(counts[True], counts[False])
-            for r, o in zip(random, ordinary)
-        ]
-    )
+        counts[row["random"]][first, second] = row["count"]
+
+    def log_transitions(seen: np.ndarray) -> np.ndarray:
+        common = (seen.sum(axis=0) + 1) / (seen.sum() + size)
+        return np.log((seen + PRIOR_PAIRS * common) / (seen.sum(axis=1, keepdims=True) + PRIOR_PAIRS))
+
+    return (log_transitions(counts[True]) - log_transitions(counts[False])).ravel()
 
 
 def log_ratio(value: Column, ratios: np.ndarray) -> Column:
