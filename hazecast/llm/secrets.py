@@ -94,7 +94,7 @@ def labelled_strings(documents: DataFrame, most_documents: int = 3000) -> DataFr
 def fit_markov(samples: DataFrame) -> np.ndarray:
     """Log-likelihood ratios of every two successive key characters, random against ordinary, as one flat table.
 
-    Pairs are counted on the cluster; at most 66 x 66 counts of each class come
+    Pairs are counted on the cluster; at most 67 x 67 counts of each class come
     back. What follows a character seldom seen is guessed from how common each
     character is. Without samples all ratios are 0.
     """
