@@ -49,16 +49,22 @@ def pm25_index(pm25, gaps: str = "cap") -> Column:
     ``gaps="cap"``: a value in no closed band (between two bands such as 12.05,
     negative, or above 500.4) scores the cap of 500. ``gaps="truncate"``: the
     value is first cut toward zero to one decimal, which closes the gaps between
-    bands, and a negative concentration gives NULL. NULL stays NULL either way.
+    bands, and what is then still negative gives NULL. NULL stays NULL either way.
     """
     x = _col(pm25).cast("double")
     if gaps == "cap":
         return F.when(x.isNull(), F.lit(None).cast("double")).otherwise(_band_index(x))
     if gaps == "truncate":
         # Decimal arithmetic, so that 12.05 truncates to 12.0 and 12.1 stays 12.1.
-        tenths = F.floor(x.cast("decimal(38,9)") * F.lit(10))
+        tenths = F.floor(F.abs(x).try_cast("decimal(38,9)") * F.lit(10))
         cut = (tenths.cast("decimal(38,1)") / F.lit(10)).cast("double")
-        return F.when(x.isNull() | (x < 0), F.lit(None).cast("double")).otherwise(_band_index(cut))
+        negative = (x <= -1) | ((x < 0) & (tenths > 0))
+        return (
+            F.when(x.isNull() | negative, F.lit(None).cast("double"))
+            # Beyond every band, where the decimal type may not reach.
+            .when(x > 1000, F.lit(INDEX_CAP))
+            .otherwise(_band_index(cut))
+        )
     raise ValueError(f"unknown gaps mode: {gaps}")
 
 

@@ -30,7 +30,7 @@ WITH t AS (
   SELECT *, CAST(trunc(CAST(pm25 AS DECIMAL(38, 9)) * 10) / 10 AS DOUBLE) AS x FROM observations
 )
 SELECT city, "timestamp", ingest_seq, pm25,
-  CASE WHEN pm25 IS NULL OR pm25 < 0 THEN NULL ELSE {BANDS_SQL.format(x="x")} END AS index_value
+  CASE WHEN x IS NULL OR x < 0 THEN NULL ELSE {BANDS_SQL.format(x="x")} END AS index_value
 FROM t
 """
 

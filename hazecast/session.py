@@ -64,9 +64,13 @@ def cut_lineage(df: DataFrame, name: str) -> DataFrame:
     The plan runs once (``checkpoint()`` on an uncached plan runs it twice),
     later stages read only the columns they need, and a lost executor costs a
     re-read of the table rather than a recomputation of everything before it.
+    The table is deleted when the application ends.
     """
     path = scratch_path(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
+    context = df.sparkSession.sparkContext
+    written = context._jvm.org.apache.hadoop.fs.Path(path)
+    written.getFileSystem(context._jsc.hadoopConfiguration()).deleteOnExit(written)
     return df.sparkSession.read.parquet(path)
 
 
@@ -92,6 +96,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name filter under which a stream finds all files of a named table.
+
+    A table is one file or a folder of part files. A missing table is an error,
+    since a stream over no files would end without a word.
+    """
+    path = table_path(data_dir, name)
+    if not path_exists(spark, path):
+        raise FileNotFoundError(path)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+    return (path, None) if status.isDirectory() else (data_dir, f"{name}.parquet")
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of one named table inside a folder of Parquet tables."""
     return os.path.join(data_dir, f"{name}.parquet")

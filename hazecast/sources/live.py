@@ -53,7 +53,18 @@ REJECT_REASONS = [
 
 
 def _get(v: Column, path: str, dtype: str) -> Column:
-    return F.try_variant_get(v, path, dtype)
+    value = F.try_variant_get(v, path, dtype)
+    if dtype in ("double", "bigint"):
+        # A cast would also take texts and truth values for numbers.
+        kind = F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+        return F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), value)
+    return value
+
+
+def _parse_json(payload: Column) -> Column:
+    """The payload as a variant if it is exactly one JSON value; text after the value makes it NULL."""
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
 
 
 def _is_object(v: Column, path: str) -> Column:
@@ -73,7 +84,7 @@ def parse_polls(raw: DataFrame) -> DataFrame:
     ``reject_reason``: the first failed check, NULL for a usable poll.
     """
     parsed = spread(raw).withColumns(
-        {"_air": F.try_parse_json("air_payload"), "_wx": F.try_parse_json("weather_payload")}
+        {"_air": _parse_json(F.col("air_payload")), "_wx": _parse_json(F.col("weather_payload"))}
     )
     air = F.col("_air")
     wx = F.col("_wx")

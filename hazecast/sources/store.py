@@ -202,5 +202,8 @@ def export_sorted(df: DataFrame, path: str, columns: list[str]) -> None:
         .orderBy("city", "timestamp", "ingest_seq")
         .write.mode("overwrite")
         .option("header", "true")
+        # Spaces around a city name are part of it.
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
