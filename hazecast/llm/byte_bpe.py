@@ -24,7 +24,9 @@ from hazecast.llm.workers import worker_state
 
 #: How text is cut before encoding; tokens never cross these matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PAIR_LIMIT = 1_000_000
+#: What a worker remembers: answers for pairs of tokens, and words (see ``WordEncoder``).
+PAIR_LIMIT = 250_000
+WORD_LIMIT = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -121,7 +123,9 @@ def encode_texts(documents: DataFrame, ranks_path: str, text: str = "text", ids:
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = _model(ranks_path)
-        encoder = worker_state(("byte_bpe_words", ranks_path), lambda: WordEncoder(model.encode, len(model.ranks)))
+        encoder = worker_state(
+            ("byte_bpe_words", ranks_path), lambda: WordEncoder(model.encode, len(model.ranks), WORD_LIMIT)
+        )
         for texts in batches:
             packed = (encoder.packed(t.as_py() or "") for t in texts)
             yield pa.array([np.frombuffer(p, encoder.dtype).astype("<u4").tobytes() for p in packed], pa.binary())
