@@ -27,6 +27,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: What a worker remembers: answers for pairs of tokens, and words (see ``WordEncoder``).
 PAIR_LIMIT = 250_000
 WORD_LIMIT = 200_000
+ROWS_AT_ONCE = 500
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -113,6 +114,18 @@ def _model(path: str) -> ByteBPE:
     return worker_state(("byte_bpe", path), lambda: ByteBPE(read_ranks(path)))
 
 
+def _encoded(batches: Iterator[pa.Array], ranks_path: str) -> Iterator[list[bytes]]:
+    """Packed ids of the texts, in lists of at most ``ROWS_AT_ONCE``, so that a worker never holds a whole batch of them."""
+    model = _model(ranks_path)
+    encoder = worker_state(
+        ("byte_bpe_words", ranks_path), lambda: WordEncoder(model.encode, len(model.ranks), WORD_LIMIT)
+    )
+    for texts in batches:
+        for at in range(0, len(texts), ROWS_AT_ONCE):
+            packed = (encoder.packed(t.as_py() or "") for t in texts[at : at + ROWS_AT_ONCE])
+            yield [np.frombuffer(p, encoder.dtype).astype("<u4").tobytes() for p in packed]
+
+
 def encode_texts(documents: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add ``ids``: the ids of every whole text as little-endian unsigned 32-bit numbers (binary).
 
@@ -122,17 +135,31 @@ def encode_texts(documents: DataFrame, ranks_path: str, text: str = "text", ids:
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = _model(ranks_path)
-        encoder = worker_state(
-            ("byte_bpe_words", ranks_path), lambda: WordEncoder(model.encode, len(model.ranks), WORD_LIMIT)
-        )
-        for texts in batches:
-            packed = (encoder.packed(t.as_py() or "") for t in texts)
-            yield pa.array([np.frombuffer(p, encoder.dtype).astype("<u4").tobytes() for p in packed], pa.binary())
+        for packed in _encoded(batches, ranks_path):
+            yield pa.array(packed, pa.binary())
 
     return documents.withColumn(ids, encode(text))
 
 
+def encode_and_decode(documents: DataFrame, ranks_path: str, text: str = "text", coded: str = "coded") -> DataFrame:
+    """Add ``coded``: a struct of ``ids``, as ``encode_texts`` gives them, and ``decoded``, the bytes they stand for.
+
+    For checking a round trip: one pass through one worker a task, where
+    ``decode_ids`` on encoded texts takes two. Columns are treated as there.
+    """
+
+    @F.arrow_udf("struct<ids: binary, decoded: binary>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = _model(ranks_path)
+        for packed in _encoded(batches, ranks_path):
+            decoded = [model.decode(np.frombuffer(p, "<u4")) for p in packed]
+            yield pa.StructArray.from_arrays(
+                [pa.array(packed, pa.binary()), pa.array(decoded, pa.binary())], ["ids", "decoded"]
+            )
+
+    return documents.withColumn(coded, encode(text))
+
+
 def decode_ids(ids: Column, ranks_path: str) -> Column:
     """The bytes that packed ids stand for, joined; null ids give null."""
 
