@@ -19,7 +19,7 @@ from hazecast.operators.dedupe import dedupe_keep_last as keep_last, union_by_na
 from hazecast.plans import common
 from hazecast.schemas import STORE_NAMES
 from hazecast.plans.index import BANDS_SQL
-from hazecast.session import scratch_path
+from hazecast.session import path_exists, scratch_path
 from hazecast.sources import archive as arch
 from hazecast.sources import live
 from hazecast.sources.store import (
@@ -275,12 +275,19 @@ def live_poll_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct landed poll that cannot become an observation, with its first failed check.
+    """Every landed poll that cannot become an observation, with its first failed check.
 
-    The job form (``run_live_ingest``) writes these rows, raw payloads
-    included, to the quarantine table.
+    The rejects are written to a quarantine table, raw payloads included, and
+    listed from there.
     """
-    return live.quarantine(common.live_polls(spark, data_dir), keep_payloads=False)
+    path = scratch_path(spark, "quarantine")
+    rejects = live.quarantine(common.live_polls(spark, data_dir))
+    write_quarantine(spark, rejects, path, scratch_path(spark, "staging"))
+    columns = "ingest_seq bigint, city string, polled_at timestamp, reason string"
+    if not path_exists(spark, path):
+        # Without rejects there is no table yet.
+        return spark.createDataFrame([], columns)
+    return spark.read.parquet(path).select("ingest_seq", "city", "polled_at", "reason")
 
 
 def write_quarantine(spark: SparkSession, rejects: DataFrame, path: str, staging_root: str) -> None:

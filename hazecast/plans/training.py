@@ -376,20 +376,18 @@ def train_and_select(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_training_run(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2024, 6, 20), days: int = 90) -> DataFrame:
     """Scheduled daily job: backfill the last ``days`` days from the archives into a copy of the
-    store, then train, evaluate, select and publish; returns the evaluation."""
+    store, then train, evaluate, select and publish the model for the folder's forecasts; returns the evaluation."""
     from hazecast.plans import ingest
 
     store_path = scratch_path(spark, "store")
     ingest.write_store(common.observations(spark, data_dir), store_path)
     air = common.archive(spark, data_dir, "air")
     weather = common.archive(spark, data_dir, "weather")
-    lo, hi = ingest.date_window(as_of, days)
     rows = ingest.backfill_rows(air, weather)
     rows = ingest.filter_date_range(rows, as_of, days)
     ingest.replace_dates(spark, rows, store_path, scratch_path(spark, "staging"))
     store = ingest.keep_last(ingest.read_store(spark, store_path))
-    model_path = scratch_path(spark, "model")
-    report_path = scratch_path(spark, "reports")
+    model_path, report_path = published_paths(spark, data_dir)
     result = run_training(spark, store, model_path, report_path)
     return reports.read_evaluation(spark, report_path).withColumn("selected", F.col("model") == F.lit(result.best))
 
@@ -397,9 +395,9 @@ def daily_training_run(spark: SparkSession, data_dir: str, as_of: dt.date = dt.d
 def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published evaluation and importance tables, written as CSV and read back, in one long form."""
     _, report_path = ensure_published(spark, data_dir)
-    ev_rows = reports.read_evaluation(spark, report_path).select(
-        F.lit("evaluation").alias("table"), F.concat_ws(" | ", "model", "horizon").alias("item"),
-        F.col("rmse").alias("value"),
+    metrics = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in ("rmse", "mae", "r2")])
+    ev_rows = reports.read_evaluation(spark, report_path).select("model", "horizon", F.inline(metrics)).select(
+        F.lit("evaluation").alias("table"), F.concat_ws(" | ", "model", "horizon", "metric").alias("item"), "value"
     )
     imp_rows = reports.read_importance(spark, report_path).select(
         F.lit("importance").alias("table"), F.col("feature").alias("item"), F.col("importance").alias("value")
@@ -448,14 +446,19 @@ def model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_with_fallback(spark: SparkSession, data_dir: str, model_path: str | None = None, as_of=fc.DEFAULT_AS_OF) -> DataFrame:
-    """Model forecast when a bundle is published, else the heuristic; with calendar, category and colour."""
+    """Forecast from each city's current live reading; with calendar, category and colour.
+
+    The published bundle makes it, or the fallback forecast where there is none.
+    """
     from hazecast.plans.features import serving_rows
 
     path = model_path or published_paths(spark, data_dir)[0]
     bundle = bundles.load(spark, path)
+    current = serving_rows(spark, data_dir)
     if bundle is None:
-        return fc.city_forecast(common.observations(spark, data_dir), as_of)
-    scored = score_current(spark, serving_rows(spark, data_dir), bundle).drop("timestamp", "day_index")
-    return fc.forecast_calendar(scored, as_of, method=f"model:{bundle.model_name}").select(
+        predicted, method = fc.heuristic_forecast(current.select("city", "aqi"), as_of), "heuristic"
+    else:
+        predicted, method = score_current(spark, current, bundle), f"model:{bundle.model_name}"
+    return fc.forecast_calendar(predicted, as_of, method=method).select(
         "city", "horizon_hours", "target_time", "day_label", "prediction", "category", "color", "method"
     )

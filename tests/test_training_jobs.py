@@ -91,3 +91,29 @@ def test_best_model_and_averages_on_store(spark, sf_small):
     best = training.best_model(spark, sf_small).first()
     assert best["model"] == "Persistence"
     assert math.isclose(best["rmse"], avg[0]["rmse"])
+
+
+def test_report_query_lists_all_metrics(spark, monkeypatch, tmp_path):
+    evaluation = spark.createDataFrame(
+        [("24h", 3.0, 2.0, 0.5, "Ridge")], "horizon string, rmse double, mae double, r2 double, model string"
+    )
+    importance = spark.createDataFrame([("aqi", 1.0)], "feature string, importance double")
+    reports.write_reports(evaluation, importance, str(tmp_path))
+    monkeypatch.setattr(training, "ensure_published", lambda *_: (None, str(tmp_path)))
+    got = {(r["table"], r["item"]): r["value"] for r in training.report_tables(spark, "unused").collect()}
+    assert got == {
+        ("evaluation", "Ridge | 24h | rmse"): 3.0,
+        ("evaluation", "Ridge | 24h | mae"): 2.0,
+        ("evaluation", "Ridge | 24h | r2"): 0.5,
+        ("importance", "aqi"): 1.0,
+    }
+
+
+def test_fallback_forecasts_the_current_live_reading(spark, sf_small, tmp_path):
+    got = training.forecast_with_fallback(spark, sf_small, model_path=str(tmp_path / "none")).collect()
+    current = features.serving_features(spark, sf_small).select("city", "aqi")
+    want = training.fc.heuristic_forecast(current).collect()
+    assert got and {r["method"] for r in got} == {"heuristic"}
+    assert {(r["city"], r["horizon_hours"]): r["prediction"] for r in got} == {
+        (r["city"], r["horizon_hours"]): r["prediction"] for r in want
+    }
