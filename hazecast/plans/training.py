@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,8 @@ from hazecast.session import cut_lineage, path_exists, scratch_path, shared_dir
 from hazecast.sources import reports
 
 MIN_ROWS = 72
+#: How published models are fitted unless a caller says otherwise.
+FIT_OPTIONS = {"trees": 100, "depth": 15, "seed": 42}
 HORIZONS = list(feat.HORIZONS)
 LABELS = list(feat.LABELS)
 PRED = [f"pred_{h}h" for h in HORIZONS]
@@ -306,14 +310,18 @@ class TrainingResult:
     forests: list
 
 
-def train_models(store: DataFrame, trees: int = 100, depth: int = 15, seed: int = 42) -> TrainingResult:
-    """Fit the three models on one prepared set, evaluate on the holdout and pick the best."""
+def train_models(store: DataFrame, **fit_args) -> TrainingResult:
+    """Fit the three models on one prepared set, evaluate on the holdout and pick the best.
+
+    ``fit_args`` replace single ``FIT_OPTIONS``.
+    """
     spark = store.sparkSession
+    options = FIT_OPTIONS | fit_args
     p = prepare(store)
     train, test = _train(p), _test(p)
-    forests = fit_forests(train, "scaled", LABELS, trees=trees, depth=depth, seed=seed)
+    forests = fit_forests(train, "scaled", LABELS, **options)
     coef = fit_ridge(train, "scaled", LABELS, 1.0)
-    net = _fit_network(p, seed)
+    net = _fit_network(p, options["seed"])
     scored = forest_predictions(test, "scaled", forests, [f"rf_{h}h" for h in HORIZONS])
     scored = scored.withColumns({f"ridge_{h}h": ridge_prediction("scaled", coef, i) for i, h in enumerate(HORIZONS)})
     scored = mlp_predictions(scored, "scaled", net, [f"nn_{h}h" for h in HORIZONS])
@@ -350,28 +358,66 @@ def run_training(spark: SparkSession, store: DataFrame, model_path: str, report_
     return result
 
 
-def published_paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    """Where the bundle and reports trained from a data folder are published in the shared folder."""
+def _rows_digest(rows: DataFrame) -> str:
+    """A digest of all rows and values of a table, whatever their order."""
+    names = sorted(rows.columns)
+    # Hashing skips nulls, so which values are missing is hashed as well.
+    missing = F.array(*[F.col(c).isNull() for c in names])
+    hashed = rows.select(F.xxhash64(*names, missing).alias("h"))
+    found = hashed.agg(F.count("*"), F.sum(F.col("h").cast("decimal(28,0)")), F.bit_xor("h")).first()
+    return hashlib.sha1(f"{names} {tuple(map(str, found))}".encode()).hexdigest()
+
+
+def _published_dir(spark: SparkSession, data_dir: str) -> str:
     key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    base = f"{shared_dir(spark)}/hazecast/published/{key}"
+    return f"{shared_dir(spark)}/hazecast/published/{key}"
+
+
+def published_paths(spark: SparkSession, data_dir: str, store: DataFrame, **fit_args) -> tuple[str, str]:
+    """Where a data folder's bundle and reports are published that were trained from the rows of ``store``.
+
+    Other rows or other fit options have other paths, so a model is never taken for that of changed data.
+    """
+    options = json.dumps(FIT_OPTIONS | fit_args, sort_keys=True)
+    version = hashlib.sha1(f"{_rows_digest(store)} {options}".encode()).hexdigest()[:16]
+    base = f"{_published_dir(spark, data_dir)}/{version}"
     return f"{base}/model", f"{base}/reports"
 
 
-def ensure_published(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    """Publish a bundle for the folder if none is published yet; return its paths."""
-    model_path, report_path = published_paths(spark, data_dir)
+def publish(spark: SparkSession, data_dir: str, store: DataFrame, paths: tuple[str, str], **fit_args) -> TrainingResult:
+    """Run the training job into ``paths`` and list its bundle as the folder's latest."""
+    result = run_training(spark, store, *paths, **fit_args)
+    entry = spark.createDataFrame([(paths[0], time.time_ns())], "model_path string, published_at long")
+    entry.coalesce(1).write.mode("append").json(f"{_published_dir(spark, data_dir)}/publications")
+    return result
+
+
+def latest_model(spark: SparkSession, data_dir: str) -> str | None:
+    """The path of the bundle published last for a data folder, if there is one."""
+    listed = f"{_published_dir(spark, data_dir)}/publications"
+    if not path_exists(spark, listed):
+        return None
+    entries = spark.read.schema("model_path string, published_at long").json(listed)
+    return entries.agg(F.max_by("model_path", "published_at")).first()[0]
+
+
+def ensure_published(spark: SparkSession, data_dir: str, **fit_args) -> tuple[str, str]:
+    """Publish a bundle trained from the folder's present observations if there is none yet; return its paths."""
+    store = common.deduped(spark, data_dir)
+    model_path, report_path = published_paths(spark, data_dir, store, **fit_args)
     needed = [f"{model_path}/meta", f"{report_path}/evaluation", f"{report_path}/importance"]
     needed += [f"{report_path}/forests/forest_{h}h" for h in HORIZONS]
     if not all(path_exists(spark, p) for p in needed):
-        run_training(spark, common.deduped(spark, data_dir), model_path, report_path)
+        publish(spark, data_dir, store, (model_path, report_path), **fit_args)
     return model_path, report_path
 
 
 def train_and_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole training job; returns the holdout evaluation with the chosen model flagged."""
-    model_path, report_path = published_paths(spark, data_dir)
-    result = run_training(spark, common.deduped(spark, data_dir), model_path, report_path)
-    return reports.read_evaluation(spark, report_path).withColumn("selected", F.col("model") == F.lit(result.best))
+    store = common.deduped(spark, data_dir)
+    paths = published_paths(spark, data_dir, store)
+    result = publish(spark, data_dir, store, paths)
+    return reports.read_evaluation(spark, paths[1]).withColumn("selected", F.col("model") == F.lit(result.best))
 
 
 def daily_training_run(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2024, 6, 20), days: int = 90) -> DataFrame:
@@ -387,9 +433,9 @@ def daily_training_run(spark: SparkSession, data_dir: str, as_of: dt.date = dt.d
     rows = ingest.filter_date_range(rows, as_of, days)
     ingest.replace_dates(spark, rows, store_path, scratch_path(spark, "staging"))
     store = ingest.keep_last(ingest.read_store(spark, store_path))
-    model_path, report_path = published_paths(spark, data_dir)
-    result = run_training(spark, store, model_path, report_path)
-    return reports.read_evaluation(spark, report_path).withColumn("selected", F.col("model") == F.lit(result.best))
+    paths = published_paths(spark, data_dir, store)
+    result = publish(spark, data_dir, store, paths)
+    return reports.read_evaluation(spark, paths[1]).withColumn("selected", F.col("model") == F.lit(result.best))
 
 
 def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -448,12 +494,12 @@ def model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_with_fallback(spark: SparkSession, data_dir: str, model_path: str | None = None, as_of=fc.DEFAULT_AS_OF) -> DataFrame:
     """Forecast from each city's current live reading; with calendar, category and colour.
 
-    The published bundle makes it, or the fallback forecast where there is none.
+    The bundle published last makes it, or the fallback forecast where there is none.
     """
     from hazecast.plans.features import serving_rows
 
-    path = model_path or published_paths(spark, data_dir)[0]
-    bundle = bundles.load(spark, path)
+    path = model_path or latest_model(spark, data_dir)
+    bundle = bundles.load(spark, path) if path else None
     current = serving_rows(spark, data_dir)
     if bundle is None:
         predicted, method = fc.heuristic_forecast(current.select("city", "aqi"), as_of), "heuristic"

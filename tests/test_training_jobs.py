@@ -117,3 +117,25 @@ def test_fallback_forecasts_the_current_live_reading(spark, sf_small, tmp_path):
     assert {(r["city"], r["horizon_hours"]): r["prediction"] for r in got} == {
         (r["city"], r["horizon_hours"]): r["prediction"] for r in want
     }
+
+
+def test_changed_data_or_options_are_trained_on_again(spark, sf_small, tmp_path, monkeypatch):
+    folder, trained = tmp_path / "tables", []
+    store = spark.read.parquet(os.path.join(sf_small, "observations.parquet")).cache()
+
+    def record(spark, store, model_path, report_path, **fit_args):
+        trained.append(store.count())
+        for part in ("evaluation", "importance", *(f"forests/forest_{h}h" for h in training.HORIZONS)):
+            os.makedirs(f"{report_path.removeprefix('file:')}/{part}")
+        os.makedirs(f"{model_path.removeprefix('file:')}/meta")
+
+    monkeypatch.setattr(training, "run_training", record)
+    assert training.latest_model(spark, str(folder)) is None
+    store.write.parquet(str(folder / "observations.parquet"))
+    first = training.ensure_published(spark, str(folder))
+    assert training.ensure_published(spark, str(folder)) == first and len(trained) == 1
+    store.limit(1).withColumn("city", F.lit("Newtown")).write.mode("append").parquet(str(folder / "observations.parquet"))
+    second = training.ensure_published(spark, str(folder))
+    assert second != first and trained[1] == trained[0] + 1
+    assert training.latest_model(spark, str(folder)) == second[0]
+    assert training.ensure_published(spark, str(folder), trees=5) not in (first, second) and len(trained) == 3
