@@ -32,10 +32,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, once."""
-    groups = simhash.near_duplicates(docs, queries.SHINGLE_WORDS, queries.FINGERPRINT_BITS)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep one document of each near-duplicate group: the one with the smallest id.
+
+    Ids may be missing or repeated: rows are told apart by a key of their own,
+    written once so that it stays the same. A row without an id is kept if no
+    row of its group has one.
+    """
+    keyed = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    texts = keyed.select(F.col("_row").alias("doc_id"), "text")
+    groups = simhash.near_duplicates(texts, queries.SHINGLE_WORDS, queries.FINGERPRINT_BITS)
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(keyed.select("_row", "doc_id"), "_row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    return keyed.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -48,3 +48,12 @@ def test_stages_drop_what_they_should_and_keep_clean_documents(spark):
     packed = corpus_pipeline.pack_sequences(spark, docs, folder)
     assert {r[0] for r in packed.select("doc_id").distinct().collect()} == kept.keys()
     assert packed.agg(F.max(F.col("offset") + F.col("length"))).first()[0] <= 2048
+
+
+def test_only_near_duplicates_are_dropped_whatever_their_ids(spark):
+    rng = np.random.default_rng(8)
+    a, b, c, d = (prose(rng, 60, ["ba", "do", "ki", "lu"]) for _ in range(4))
+    rows = [(None, a), (None, b), (None, b), (5, c), (5, d), (7, a), (3, c), (9, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "unused").collect()]
+    assert sorted(kept, key=str) == sorted([(7, a), (None, b), (3, c), (5, d)], key=str)
