@@ -14,8 +14,10 @@ from hazecast.llm import language, queries, secrets, simhash, toxicity
 from hazecast.llm.packing import pack_documents
 from hazecast.session import cut_lineage, table_path
 
-#: Texts that resemble no learned language more than this are rejected.
+#: Texts that resemble no learned language more than this are rejected, if they are long enough to tell.
 LEAST_LANGUAGE_SCORE = 0.5
+#: Bytes that are enough to tell: the model learns from windows of this size, and scores of shorter texts are flat.
+LEAST_LANGUAGE_BYTES = language.WINDOW
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,10 +27,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents without a letter and those in no language that the model knows."""
+    """Leave out documents without a letter and those in no language that the model knows; short uncertain ones stay."""
     found = language.predict_language(docs, queries.learn_language(spark, sf_dir))
-    known = (F.col("language.name") != language.UNDETERMINED) & (F.col("language.score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(known).select(*docs.columns)
+    foreign = (F.col("language.score") < LEAST_LANGUAGE_SCORE) & (F.octet_length("text") >= LEAST_LANGUAGE_BYTES)
+    return found.where((F.col("language.name") != language.UNDETERMINED) & ~foreign).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

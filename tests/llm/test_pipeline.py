@@ -7,6 +7,7 @@ import tempfile
 
 import corpus_pipeline
 import numpy as np
+from hazecast.llm import language
 from pyspark.sql import functions as F
 
 from tests.llm.test_learned_operators import prose
@@ -57,3 +58,16 @@ def test_only_near_duplicates_are_dropped_whatever_their_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "unused").collect()]
     assert sorted(kept, key=str) == sorted([(7, a), (None, b), (3, c), (5, d)], key=str)
+
+
+def test_short_texts_of_uncertain_language_stay(spark, monkeypatch):
+    """A model that finds four languages equally likely is uncertain of every text."""
+    n = language.STATES
+    reader = language.Reader(np.zeros((256, 3 * n), np.float32), np.zeros((3 * n, n), np.float32))
+    model = language.LanguageModel(
+        reader, reader, np.zeros((4, 2 * n), np.float32), np.zeros(4, np.float32), ["de", "en", "es", "fr"]
+    )
+    monkeypatch.setattr(corpus_pipeline.queries, "learn_language", lambda *_: model)
+    docs = spark.createDataFrame([(1, "Die"), (2, "no."), (3, "word " * 40), (4, "42"), (5, None)], "doc_id long, text string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "unused").collect()
+    assert sorted(r["doc_id"] for r in kept) == [1, 2]
