@@ -133,8 +133,8 @@ def find_secrets(documents: DataFrame, ratios: np.ndarray, text: str = "text") -
     """Add ``pattern_spans`` and ``secret_spans``: arrays of (start, kind, end) over every whole text.
 
     Positions are code points, ends exclusive, ``kind`` an index into ``KINDS``.
-    ``secret_spans`` has the pattern spans and the random runs that overlap none of
-    them, by start and kind. A null or empty text has no spans. All columns stay,
+    ``secret_spans`` has the pattern spans and the random runs that lie in none of
+    them as a whole, by start and kind; these may overlap. A null or empty text has no spans. All columns stay,
     except that earlier ones of these names are replaced.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
@@ -142,13 +142,13 @@ def find_secrets(documents: DataFrame, ratios: np.ndarray, text: str = "text") -
     def is_random(value: Column) -> Column:
         return value.rlike("[0-9]") & value.rlike("[A-Za-z]") & (log_ratio(value, ratios) > RATIO)
 
-    def apart(span: Column) -> Column:
-        return ~F.exists("pattern_spans", lambda known: (known["start"] < span["end"]) & (span["start"] < known["end"]))
+    def adds(span: Column) -> Column:
+        return ~F.exists("pattern_spans", lambda known: (known["start"] <= span["start"]) & (span["end"] <= known["end"]))
 
     return (
         documents.withColumn("pattern_spans", pattern_spans(whole))
         .withColumn("secret_spans", _found(whole, RUN, KINDS.index("random"), is_random))
-        .withColumn("secret_spans", F.array_sort(F.concat("pattern_spans", F.filter("secret_spans", apart))))
+        .withColumn("secret_spans", F.array_sort(F.concat("pattern_spans", F.filter("secret_spans", adds))))
     )
 
 
