@@ -21,11 +21,14 @@ ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 KINDS = ("assign", "access", "hex", "random")
 LEAST_ASSIGNED = 8
-#: What the Markov models judge: runs of key characters with at least one letter and one digit.
+#: What the Markov models judge: runs of key characters with at least one letter. Numbers are no secrets by themselves.
 KEY_CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 RUN = r"[A-Za-z0-9+/_=-]{16,}"
 #: A run is random if this many times likelier as such, as a logarithm.
 RATIO = 10.0
+#: Names and headings have capitals in places that are rare in texts. Without a digit, a run with capitals must
+#: reach this logarithm for each pair of characters: long names seldom exceed 2, random letters seldom stay below.
+CAPITALS_RATIO = 2.0
 #: The weight of a character's general frequency, in pairs seen.
 PRIOR_PAIRS = 10.0
 MASK = "[SECRET]"
@@ -139,8 +142,15 @@ def find_secrets(documents: DataFrame, ratios: np.ndarray, text: str = "text") -
     """
     whole = F.coalesce(F.col(text), F.lit(""))
 
+    # Paths and rulers have signs where words have none, so without a digit only pairs of letters count.
+    size, signs = len(KEY_CHARACTERS), KEY_CHARACTERS.index("+")
+    of_letters = ratios.reshape(size, size).copy()
+    of_letters[signs:], of_letters[:, signs:] = 0, 0
+
     def is_random(value: Column) -> Column:
-        return value.rlike("[0-9]") & value.rlike("[A-Za-z]") & (log_ratio(value, ratios) > RATIO)
+        least = F.when(value.rlike("[A-Z]"), F.greatest(F.lit(RATIO), CAPITALS_RATIO * (F.length(value) - 1))).otherwise(RATIO)
+        lettered = value.rlike("[A-Za-z]") & (log_ratio(value, of_letters.ravel()) > least)
+        return F.when(value.rlike("[0-9]"), value.rlike("[A-Za-z]") & (log_ratio(value, ratios) > RATIO)).otherwise(lettered)
 
     def adds(span: Column) -> Column:
         return ~F.exists("pattern_spans", lambda known: (known["start"] <= span["start"]) & (span["end"] <= known["end"]))
