@@ -139,3 +139,11 @@ def test_changed_data_or_options_are_trained_on_again(spark, sf_small, tmp_path,
     assert second != first and trained[1] == trained[0] + 1
     assert training.latest_model(spark, str(folder)) == second[0]
     assert training.ensure_published(spark, str(folder), trees=5) not in (first, second) and len(trained) == 3
+
+
+def test_network_partitions_follow_the_rows_alone(spark):
+    df, parts = _scaled_rows(spark), 3 * spark.sparkContext.defaultParallelism
+    fit = {"hidden": (4, 2), "max_iter": 10}
+    sized = fit_mlp(df, "scaled", ["y1", "y2", "y3"], "valid", rows_per_partition=300 // parts, **fit)
+    given = fit_mlp(df, "scaled", ["y1", "y2", "y3"], "valid", partitions=parts, **fit)
+    assert np.allclose(sized["weights"], given["weights"], rtol=0, atol=1e-9)
