@@ -12,6 +12,9 @@ Each module is one operation with its own interface on DataFrames:
 - ``toxicity``   toxic passages by maximum-scoring segments
 - ``language``   language identification by a recurrent network over bytes
 - ``packing``    packing token sequences into fixed windows
+- ``filter_audit``    what text filters remove together and alone
+- ``hard_negatives``  hard negatives for contrastive training, with R-trees
+- ``personal_data``   personal data by patterns and boosted trees
 
 ``queries`` applies them to a folder of tables.
 """

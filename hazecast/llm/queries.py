@@ -16,7 +16,21 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.llm import byte_bpe, codes, language, packing, quality, secrets, simhash, subwords, topk, toxicity
+from hazecast.llm import (
+    byte_bpe,
+    codes,
+    filter_audit,
+    hard_negatives,
+    language,
+    packing,
+    personal_data,
+    quality,
+    secrets,
+    simhash,
+    subwords,
+    topk,
+    toxicity,
+)
 from hazecast.llm.samples import class_weights, labelled_texts, learning_fold
 from hazecast.session import scratch_path, table_path
 
@@ -150,3 +164,41 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each language's documents, at every step of every order."""
+    labels = _table(spark, data_dir, "labels")
+    marks = labels.select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    counts = filter_audit.failure_counts(_table(spark, data_dir, "documents"), F.col("lang"), marks)
+    return filter_audit.audit_filters(counts)
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten hard negatives for each of the five positives of every hundredth vector, on components in 256ths.
+
+    Every seventh vector first moves on to the next of the ten labels, so that some vectors stand among others' neighbours.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), moved.alias("label"), F.col("embedding").alias("vector"))
+    return hard_negatives.hard_negatives(
+        rows.where("id % 100 = 0"), rows, positives=5, negatives=10, low_percent=30, high_percent=90, quantize=lambda values: np.floor(256 * values)
+    )
+
+
+def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by strict pattern, and where everything found stands."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = personal_data.fit_personal_data(personal_data.sample_texts(documents))
+    found = personal_data.find_personal_data(documents, model)
+    strict = F.filter("personal.spans", lambda s: s["pattern"])
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{name}") for kind, name in enumerate(personal_data.KINDS)),
+        F.sha2(personal_data.describe_spans(strict), 256).alias("base_sha256"),
+        personal_data.describe_spans(F.col("personal.spans")).alias("spans"),
+    )
