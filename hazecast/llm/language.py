@@ -119,11 +119,9 @@ class LanguageModel:
 def fit_language(texts: pa.Array, labels: list[str], steps: int = 250, lanes: int = 192, rate: float = 0.02) -> LanguageModel:
     """Train on random windows of ``texts``, each language as often as the others.
 
-    One language alone is always predicted. With no texts there is no model to
-    train, which is an error.
+    One language alone is always predicted. A model trained without texts knows
+    no language and leaves every text undetermined.
     """
-    if not len(texts):
-        raise ValueError("no labelled texts to learn languages from")
     rng = np.random.default_rng(0)
     languages = sorted(set(labels))
     n, m = STATES, len(languages)
@@ -177,9 +175,13 @@ def fit_language(texts: pa.Array, labels: list[str], steps: int = 250, lanes: in
 def predict_language(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add a struct ``language`` with the ``name`` and ``score`` (0 to 1) of every whole text's likeliest language.
 
-    A text that is null or has no letter is ``und`` with score 0. All columns
-    stay, except that an earlier ``language`` is replaced.
+    A text that is null or has no letter is ``und`` with score 0, as is every text if
+    the model knows no language. All columns stay, except that an earlier ``language``
+    is replaced.
     """
+    if not model.languages:
+        unknown = F.struct(F.lit(UNDETERMINED).alias("name"), F.lit(0.0).alias("score"))
+        return documents.withColumn("language", unknown)
 
     @F.arrow_udf("name string, score double")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

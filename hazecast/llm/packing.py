@@ -193,6 +193,8 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, end_id: int, win
                 + [pa.array(values, kind) for values, kind in zip(rows, kinds)],
                 names=["doc_id", "task", "ids", "doc_tokens", "tail", "number", "windows"],
             )
+        # The worker outlives this task, and its next one may need the memory for other work.
+        encoder.forget()
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         encode, "doc_id long, task int, ids binary, doc_tokens long, tail int, number long, windows long"

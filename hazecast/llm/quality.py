@@ -37,7 +37,12 @@ class QualityModel:
 
 
 def calibrate(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray, steps: int = 50) -> tuple[float, float]:
-    """Slope and offset of the logistic curve that fits ``labels`` best, by Newton steps with a slight penalty."""
+    """Slope and offset of the logistic curve that fits ``labels`` best, by Newton steps with a slight penalty.
+
+    Without scores the curve is flat at one half.
+    """
+    if not len(scores):
+        return 0.0, 0.0
     spread = float(scores.std()) or 1.0
     inputs = np.column_stack([scores / spread, np.ones(len(scores))])
     curve = np.zeros(2)

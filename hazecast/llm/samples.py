@@ -16,14 +16,14 @@ def learning_fold(doc_id: Column) -> Column:
 
 
 def labelled_texts(
-    documents: DataFrame, labels: DataFrame, label: str, per_class: int, max_chars: int = 200_000
+    documents: DataFrame, labels: DataFrame, label: str, per_class: int, max_chars: int = 50_000
 ) -> tuple[pa.Table, dict]:
     """Texts of about ``per_class`` labelled documents of each class, and each class's total.
 
     ``labels`` has ``doc_id`` and ``label``; rows with a null in either are left
     out. Which documents are taken depends on a hash of their ids alone.
-    Documents longer than ``max_chars`` are not used for training (they are
-    still scored whole), which bounds what reaches the driver. The sampled ids
+    Of a document longer than ``max_chars``, a window of that length is taken,
+    placed by the same hash, which bounds what reaches the driver. The sampled ids
     number a few times ``per_class``, so they are broadcast to the documents.
 
     Returns a table with the columns ``text`` and ``label``, ordered by id, and
@@ -37,10 +37,12 @@ def labelled_texts(
     for value, count in totals.items():
         share = F.when(F.col("label") == F.lit(value), F.lit(int(_SLICES * min(1.0, per_class / count)))).otherwise(share)
     chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SLICES)) < share)
+    begin = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - max_chars, F.lit(0)) + 1) + 1
     found = (
         documents.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .where((F.length("text") <= max_chars) & (F.length("text") > 0))
+        .where(F.length("text") > 0)
+        .withColumn("text", F.substring("text", begin.cast("int"), F.lit(max_chars)))
         .toArrow()
     )
     return found.sort_by([("doc_id", "ascending"), ("label", "ascending")]).select(["text", "label"]), totals

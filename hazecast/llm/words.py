@@ -6,6 +6,7 @@ import re
 import string
 from collections.abc import Callable
 from struct import pack
+from unicodedata import normalize
 
 _SPACES = re.compile(r"\s\s")
 _GAP = re.compile(r"(?<=\S) (?=\S)")
@@ -34,8 +35,9 @@ class _Units(dict):
                 line_end = self.starts["\n"]
                 return self[lines[0]] + b"".join(line_end + self.starts[line] for line in lines[1:])
             core = unit.rstrip(string.punctuation)
-            if core != unit and core and core[-1].isalnum():
-                # Letters and digits never share a token with punctuation after them.
+            if core != unit and core and normalize("NFC", core[-1].lower())[-1].isalnum():
+                # Letters and digits never share a token with punctuation after them. Some letters
+                # become a letter and a mark in lower case or composed form, and marks may share one.
                 ids = self[core] + self.starts[unit[len(core) :]]
             else:
                 ids = self._packed(self.lead + unit)
@@ -68,6 +70,12 @@ class WordEncoder:
         self._next = _Units(" ", encode, self.dtype, limit)
         self._next.starts = self._first
 
+    def forget(self) -> None:
+        """Free the remembered units."""
+        for units in (self._first, self._next):
+            units.clear()
+            units.older = {}
+
     def packed(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian numbers of ``dtype``."""
         units = _GAP.split(text) if _SPACES.search(text) else text.split(" ")
