@@ -71,3 +71,28 @@ def test_short_texts_of_uncertain_language_stay(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "Die"), (2, "no."), (3, "word " * 40), (4, "42"), (5, None)], "doc_id long, text string")
     kept = corpus_pipeline.keep_known_languages(spark, docs, "unused").collect()
     assert sorted(r["doc_id"] for r in kept) == [1, 2]
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    """Columns named like an operation's own results come back with their values; the credential is made up."""
+    names = ["toxicity", "language", "row", "_row", "document", "pattern_spans", "secret_spans", "component_id", "fingerprint"]
+    rng = np.random.default_rng(9)
+    texts = [prose(rng, 60, ["ba", "do", "ki", "lu"]) for _ in range(4)] + ["token = abcdefgh12345678 " + prose(rng, 60, ["ba", "do", "ki"])]
+    rows = [(i, text, "aa", *(f"{name} {i}" for name in names)) for i, text in enumerate(texts)]
+    folder = tempfile.mkdtemp(prefix="tables-")
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", *names])
+    docs.write.parquet(os.path.join(folder, "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(os.path.join(folder, "labels.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns, name
+        assert sorted(tuple(r)[2:] for r in kept.collect()) == sorted(r[2:] for r in rows), name
+    assert corpus_pipeline.pack_sequences(spark, docs, folder).where("start = 0").count() == len(rows)
+
+
+def test_no_documents_give_no_sequences(spark):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame([], schema).write.parquet(os.path.join(folder, "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(os.path.join(folder, "labels.parquet"))
+    assert corpus_pipeline.run(spark, folder).count() == 0
