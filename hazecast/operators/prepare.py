@@ -9,14 +9,10 @@ from hazecast.operators.quantiles import exact_quantiles
 from hazecast.operators.sequence import POS, SIZE, with_positions
 
 
-def fit_medians(df: DataFrame, features: list[str], collect_limit: int = 100_000) -> dict[str, float]:
-    """Exact median of each feature's non-NULL values (midpoint for an even count); 0 for an empty column.
-
-    Found by distributed selection (``exact_quantiles``), so memory stays
-    bounded even for features whose values are nearly all distinct.
-    """
-    med = exact_quantiles(df, features, [0.5], collect_limit=collect_limit)
-    return {c: (med[c][0] if med[c][0] is not None else 0.0) for c in features}
+def fit_medians(df: DataFrame, features: list[str]) -> dict[str, float]:
+    """Exact median of each feature's non-NULL values (midpoint for an even count); 0 for an empty column."""
+    found = {row["measure"]: row["quantiles"][0] for row in exact_quantiles(df, features, [0.5]).collect()}
+    return {c: found.get(c, 0.0) for c in features}
 
 
 def impute(df: DataFrame, medians: dict[str, float]) -> DataFrame:

@@ -60,11 +60,8 @@ def summary_stats(df: DataFrame, measures=SUMMARY_MEASURES, by=()) -> DataFrame:
     """Count, mean, sample deviation, minimum, exact quartiles and maximum of each measure.
 
     One aggregation computes all measures side by side; the wide row is then
-    stacked into one row per measure, so rows are never multiplied before the
-    shuffle. Pooled quartiles (no ``by``) come from exact distributed selection
-    (``operators.quantiles``), which never gathers all values of a measure in
-    one task; per-group quartiles use Spark's exact ``percentile``, whose
-    buffer holds the distinct values of one group.
+    stacked into one row per measure. The quartiles come from counted values
+    (``operators.quantiles``), so that no task gathers all values of a group.
     """
     by = list(by)
     aggs = []
@@ -77,31 +74,16 @@ def summary_stats(df: DataFrame, measures=SUMMARY_MEASURES, by=()) -> DataFrame:
             F.min(x).alias(f"{m}__min"),
             F.max(x).alias(f"{m}__max"),
         ]
-        if by:
-            aggs.append(F.percentile(x, [0.25, 0.5, 0.75]).alias(f"{m}__q"))
     wide = df.groupBy(*by).agg(*aggs)
-    if not by:
-        quartiles = exact_quantiles(df.select(*measures), list(measures), [0.25, 0.5, 0.75])
-        wide = wide.withColumns(
-            {f"{m}__q": F.array(*[F.lit(v).cast("double") for v in quartiles[m]]) for m in measures}
-        )
-    blocks = [
-        (
-            m,
-            [
-                F.col(f"{m}__n"),
-                F.col(f"{m}__mean"),
-                F.col(f"{m}__std"),
-                F.col(f"{m}__min"),
-                F.col(f"{m}__q")[0],
-                F.col(f"{m}__q")[1],
-                F.col(f"{m}__q")[2],
-                F.col(f"{m}__max"),
-            ],
-        )
-        for m in measures
-    ]
-    return _stack(wide, by, blocks, ["measure", "n", "mean", "std", "min", "q1", "median", "q3", "max"])
+    blocks = [(m, [F.col(f"{m}__{part}") for part in ("n", "mean", "std", "min", "max")]) for m in measures]
+    stats = _stack(wide, by, blocks, ["measure", "n", "mean", "std", "min", "max"]).alias("s")
+    quartiles = exact_quantiles(df, list(measures), [0.25, 0.5, 0.75], by).alias("q")
+    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"q.{c}")) for c in (*by, "measure")]
+    return stats.join(quartiles, same, "left").select(
+        *(f"s.{c}" for c in (*by, "measure", "n", "mean", "std", "min")),
+        *(F.get("quantiles", F.lit(n)).alias(name) for n, name in enumerate(("q1", "median", "q3"))),
+        "s.max",
+    )
 
 
 def approx_summary_stats(df: DataFrame, measures=SUMMARY_MEASURES, accuracy: int = 10000, rsd: float = 0.01) -> DataFrame:

@@ -1,147 +1,63 @@
-"""Exact quantiles by distributed selection, with memory bounded whatever the data.
+"""Exact quantiles of many groups and columns, found by counting.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-buffer, which for features with mostly distinct values (rolling means) grows
-with the table. Here each target order statistic is found by narrowing a
-value bracket: approximate quantiles of the rows inside the bracket (rank
-error at most ``1 / accuracy`` of them) give a tighter bracket that still holds
-the target, exact counts keep track of how many rows lie below it, and once at
-most ``collect_limit`` rows remain inside, those values are collected and the
-target is picked exactly. Each round is two aggregations over the data; with
-the default accuracy the bracket shrinks by about 2,500 times per round.
+buffer. Here values are counted first, and the counts are added up over coarse
+ranges of values. That tells which ranges hold the wanted ranks; only their
+values are put in order. So no buffer grows with a group, no value list
+reaches the driver, and the work is the same at every size.
 """
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Ranges for each e-fold of a value.
+RANGES = 100
 
-def _targets(n: int, p: float) -> tuple[int, int, float]:
-    """1-based ranks of the two order statistics around quantile ``p`` and the weight of the upper one."""
-    h = (n - 1) * p
-    lo = math.floor(h)
-    return lo + 1, min(lo + 2, n), h - lo
 
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], by: list[str] | tuple = ()) -> DataFrame:
+    """Quantiles of each column's non-NULL values with linear interpolation between neighbours.
 
-def exact_quantiles(
-    df: DataFrame,
-    columns: list[str],
-    probs: list[float],
-    accuracy: int = 10000,
-    collect_limit: int = 100_000,
-    max_rounds: int = 20,
-) -> dict[str, list[float | None]]:
-    """Quantiles of each column's non-NULL values with linear interpolation between order statistics.
-
-    Returns, per column, one value per probability (``None`` for a column
-    without values). For 1, 2, 3, 4 the quartiles are 1.75, 2.5 and 3.25.
+    One row per group and column that has values: ``by``, ``measure`` (the column's
+    name) and ``quantiles``, in the order of ``probs``. For 1, 2, 3, 4 the quartiles
+    are 1.75, 2.5 and 3.25.
     """
-    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in columns]).collect()[0]
-    # state per (column, rank): [lo, hi, below, inside, value]
-    state: dict[tuple[str, int], list] = {}
-    for c in columns:
-        n = counts[c]
-        if n == 0:
-            continue
-        for p in probs:
-            r1, r2, _ = _targets(n, p)
-            for r in (r1, r2):
-                state.setdefault((c, r), [None, None, 0, n, None])
-    margin = 2.0 / accuracy
-    for _ in range(max_rounds):
-        open_keys = [k for k, s in state.items() if s[4] is None]
-        if not open_keys:
-            break
-        # Resolve small brackets by collecting them; a single-valued bracket is its own answer.
-        small = []
-        for k in open_keys:
-            s = state[k]
-            if s[0] is not None and s[0] == s[1]:
-                s[4] = s[0]
-            elif s[3] <= collect_limit:
-                small.append(k)
-        if small:
-            # One pass collects every small bracket: each column keeps a value only inside its own brackets.
-            cols = sorted({k[0] for k in small})
-            inside = {c: _any([_inside(c, state[k]) for k in small if k[0] == c]) for c in cols}
-            picked = df.select(*[F.when(inside[c], F.col(c)).alias(c) for c in cols]).filter(_any(list(inside.values())))
-            table = picked.toArrow()
-            for c in cols:
-                values = np.sort(table.column(c).drop_null().to_numpy(zero_copy_only=False).astype(float))
-                for k in [k for k in small if k[0] == c]:
-                    lo, hi, below, _, _ = state[k]
-                    start = 0 if lo is None else int(np.searchsorted(values, lo, side="left"))
-                    state[k][4] = float(values[start + k[1] - below - 1])
-        big = [k for k in open_keys if state[k][4] is None]
-        if not big:
-            continue
-        # Narrow each large bracket with approximate quantiles of the rows inside it.
-        aggs = []
-        for i, k in enumerate(big):
-            lo, hi, below, inside, _ = state[k]
-            f = (k[1] - below) / inside
-            fl, fh = max(0.0, f - margin), min(1.0, f + margin)
-            inner = F.when(_inside(k[0], state[k]), F.col(k[0]))
-            aggs.append(F.percentile_approx(inner, [fl, fh], accuracy).alias(f"q{i}"))
-        approx = df.agg(*aggs).collect()[0]
-        new_bounds = {}
-        for i, k in enumerate(big):
-            lo, hi, below, inside, _ = state[k]
-            f = (k[1] - below) / inside
-            qlo, qhi = approx[f"q{i}"]
-            new_lo = lo if f - margin <= 0 else qlo
-            new_hi = hi if f + margin >= 1 else qhi
-            new_bounds[k] = (new_lo, new_hi)
-        count_aggs = []
-        for i, k in enumerate(big):
-            c = k[0]
-            lo, hi, below, _, _ = state[k]
-            new_lo, new_hi = new_bounds[k]
-            old = _inside(c, state[k])
-            skipped = old & (F.col(c) < F.lit(new_lo)) if new_lo is not None else F.lit(False)
-            kept = _inside(c, [new_lo, new_hi, 0, 0, None])
-            inner = F.when(kept, F.col(c))
-            count_aggs += [
-                F.count_if(skipped).alias(f"s{i}"),
-                F.count_if(kept).alias(f"k{i}"),
-                F.min(inner).alias(f"lo{i}"),
-                F.max(inner).alias(f"hi{i}"),
-            ]
-        got = df.agg(*count_aggs).collect()[0]
-        for i, k in enumerate(big):
-            # The bracket shrinks to the values actually inside it, so a run of equal values closes it.
-            state[k] = [got[f"lo{i}"], got[f"hi{i}"], state[k][2] + got[f"s{i}"], got[f"k{i}"], None]
-    result: dict[str, list[float | None]] = {}
-    for c in columns:
-        n = counts[c]
-        out = []
-        for p in probs:
-            if n == 0:
-                out.append(None)
-                continue
-            r1, r2, w = _targets(n, p)
-            v1, v2 = state[(c, r1)][4], state[(c, r2)][4]
-            out.append(float(v1 + (v2 - v1) * w))
-        result[c] = out
-    return result
-
-
-def _inside(column: str, s: list):
-    lo, hi = s[0], s[1]
-    cond = F.col(column).isNotNull()
-    if lo is not None:
-        cond = cond & (F.col(column) >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (F.col(column) <= F.lit(hi))
-    return cond
-
-
-def _any(conds):
-    out = conds[0]
-    for c in conds[1:]:
-        out = out | c
-    return out
+    group = [*by, "_column"]
+    values = F.array(*[F.struct(F.lit(n).alias("_column"), F.col(c).cast("double").alias("_value")) for n, c in enumerate(columns)])
+    counted = df.select(*by, F.inline(values)).where("_value IS NOT NULL").groupBy(*group, "_value").agg(F.count("*").alias("_n"))
+    # Grows with the value, whatever its scale.
+    range_ = F.floor(F.signum("_value") * F.log1p(F.abs("_value")) * RANGES)
+    counted = counted.withColumn("_range", range_)
+
+    ordered = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
+    sums = counted.groupBy(*group, "_range").agg(F.sum("_n").alias("_m")).select(
+        *group, "_range", "_m", (F.sum("_m").over(ordered) - F.col("_m")).alias("_before"), F.sum("_m").over(Window.partitionBy(*group)).alias("_total")
+    )
+
+    def ranks(p: float) -> tuple[Column, Column, Column]:
+        """The two neighbours of a quantile, from 1, and how far it lies beyond the lower one."""
+        place = (F.col("_total") - 1) * F.lit(float(p))
+        lower = F.floor(place) + 1
+        return lower, F.least(lower + 1, F.col("_total")), place - F.floor(place)
+
+    def holds(rank: Column, before: Column, count: str) -> Column:
+        return (rank > before) & (rank <= before + F.col(count))
+
+    wanted = reduce(Column.__or__, [holds(rank, F.col("_before"), "_m") for p in probs for rank in ranks(p)[:2]])
+    inside = counted.alias("c").join(
+        sums.where(wanted).alias("s"), [F.col(f"c.{c}").eqNullSafe(F.col(f"s.{c}")) for c in (*group, "_range")]
+    ).select("c.*", "_before", "_total")
+    within = Window.partitionBy(*group, "_range").orderBy("_value").rowsBetween(Window.unboundedPreceding, 0)
+    placed = inside.withColumn("_before", F.col("_before") + F.sum("_n").over(within) - F.col("_n"))
+
+    found = []
+    for n, p in enumerate(probs):
+        lower, upper, share = ranks(p)
+        found += [F.max(F.when(holds(r, F.col("_before"), "_n"), F.col("_value"))).alias(f"_{side}{n}") for side, r in (("low", lower), ("high", upper))]
+        found.append(F.max(share).alias(f"_share{n}"))
+    quantiles = [F.col(f"_low{n}") + (F.col(f"_high{n}") - F.col(f"_low{n}")) * F.col(f"_share{n}") for n in range(len(probs))]
+    names = F.array(*map(F.lit, columns))
+    return placed.groupBy(*group).agg(*found).select(*by, F.get(names, F.col("_column")).alias("measure"), F.array(*quantiles).alias("quantiles"))
