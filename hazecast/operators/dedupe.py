@@ -15,11 +15,11 @@ def latest_rows(df: DataFrame, keys, order) -> DataFrame:
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     order = [order] if isinstance(order, str) else list(order)
-    cols = df.columns
+    rest = [c for c in df.columns if c not in keys]
     rank = F.struct(*[F.col(c) for c in order]) if len(order) > 1 else F.col(order[0])
-    return df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), rank).alias("_row")).select(
-        *[F.col(f"_row.{c}").alias(c) for c in cols]
-    )
+    # The keys come from the grouping, so that Spark knows the result to be partitioned by them.
+    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in rest]), rank).alias("_row"))
+    return latest.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in df.columns])
 
 
 def dedupe_keep_last(df: DataFrame, keys=("city", "timestamp"), order: str = "ingest_seq") -> DataFrame:

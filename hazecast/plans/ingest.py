@@ -9,9 +9,8 @@ folder, run the job there, and return the resulting store.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.functions.calendar import reading_date, with_calendar
@@ -19,7 +18,7 @@ from hazecast.operators.dedupe import dedupe_keep_last as keep_last, union_by_na
 from hazecast.plans import common
 from hazecast.schemas import STORE_NAMES
 from hazecast.plans.index import BANDS_SQL
-from hazecast.session import path_exists, scratch_path
+from hazecast.session import cut_lineage, path_exists, scratch_path
 from hazecast.sources import archive as arch
 from hazecast.sources import live
 from hazecast.sources.store import (
@@ -282,7 +281,7 @@ def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = scratch_path(spark, "quarantine")
     rejects = live.quarantine(common.live_polls(spark, data_dir))
-    write_quarantine(spark, rejects, path, scratch_path(spark, "staging"))
+    write_quarantine(spark, rejects, path)
     columns = "ingest_seq bigint, city string, polled_at timestamp, reason string"
     if not path_exists(spark, path):
         # Without rejects there is no table yet.
@@ -290,15 +289,13 @@ def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("ingest_seq", "city", "polled_at", "reason")
 
 
-def write_quarantine(spark: SparkSession, rejects: DataFrame, path: str, staging_root: str) -> None:
+def write_quarantine(spark: SparkSession, rejects: DataFrame, path: str) -> None:
     """Merge rejects into the quarantine table, partitioned by landing date, keyed by poll."""
     rows = rejects.withColumn("landed_date", F.to_date("polled_at"))
-    staging = f"{staging_root.rstrip('/')}/quarantine-{uuid.uuid4().hex[:12]}"
-    with writer_lock(spark, path):
-        merge_partitions(spark, rows, path, staging, ["ingest_seq"], "ingest_seq", "landed_date")
+    merge_partitions(spark, rows, path, ["ingest_seq"], "ingest_seq", "landed_date")
 
 
-def run_live_ingest(spark: SparkSession, polls: DataFrame, store_path: str, quarantine_path: str, staging_root: str) -> dict:
+def run_live_ingest(spark: SparkSession, polls: DataFrame, store_path: str, quarantine_path: str) -> dict:
     """The hourly live job over a batch of landed polls.
 
     Rejected polls go to the quarantine table with their reason and raw
@@ -310,8 +307,8 @@ def run_live_ingest(spark: SparkSession, polls: DataFrame, store_path: str, quar
     # copies need no separate pass here.
     parsed = live.parse_polls(polls).persist()
     try:
-        write_quarantine(spark, live.rejects(parsed), quarantine_path, staging_root)
-        dates = upsert_store(spark, live.paired_rows(parsed), store_path, staging_root)
+        write_quarantine(spark, live.rejects(parsed), quarantine_path)
+        dates = upsert_store(spark, live.paired_rows(parsed), store_path)
     finally:
         parsed.unpersist()
     return {"dates_rewritten": len(dates)}
@@ -327,14 +324,14 @@ def _store_copy(spark: SparkSession, data_dir: str, dedupe: bool = True) -> str:
 def live_poll_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole live job over the folder's polls; returns the new store."""
     store = _store_copy(spark, data_dir)
-    run_live_ingest(spark, common.live_polls(spark, data_dir), store, scratch_path(spark, "quarantine"), scratch_path(spark, "staging"))
+    run_live_ingest(spark, common.live_polls(spark, data_dir), store, scratch_path(spark, "quarantine"))
     return read_store(spark, store).select(*STORE_NAMES)
 
 
 def store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the paired live rows into the store, newest landing winning per city-hour."""
     store = _store_copy(spark, data_dir)
-    upsert_store(spark, live_poll_pairing(spark, data_dir), store, scratch_path(spark, "staging"))
+    upsert_store(spark, live_poll_pairing(spark, data_dir), store)
     return read_store(spark, store).select(*STORE_NAMES)
 
 
@@ -355,9 +352,10 @@ def archive_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return arch.join_archive(archive_air_rows(spark, data_dir), archive_weather_rows(spark, data_dir))
 
 
-def backfill_rows(air_raw: DataFrame, weather_raw: DataFrame) -> DataFrame:
+def backfill_rows(air_raw: DataFrame, weather_raw: DataFrame, counts: tuple[Observation, Observation] | None = None) -> DataFrame:
     """Store rows made from archive responses: joined hours plus calendar parts, in store layout."""
-    joined = arch.join_archive(arch.explode_air(air_raw), arch.explode_weather(weather_raw))
+    air_counts, weather_counts = counts or (None, None)
+    joined = arch.join_archive(arch.explode_air(air_raw, counts=air_counts), arch.explode_weather(weather_raw, weather_counts))
     return with_calendar(joined).select(*STORE_NAMES)
 
 
@@ -367,7 +365,6 @@ def run_backfill(
     weather_raw: DataFrame,
     store_path: str,
     replace: str = "store",
-    staging_root: str | None = None,
     fmt: str = "parquet",
 ) -> dict:
     """The backfill job: archive responses become the store.
@@ -375,19 +372,19 @@ def run_backfill(
     ``replace="store"`` writes the rows as the whole new store (partitioned by
     date, Parquet or headed CSV by ``fmt``); ``replace="dates"`` rewrites only the (city, date) slices the
     archives cover and keeps every other stored row. Unusable responses are
-    skipped and counted.
+    skipped and counted while the rest is loaded.
     """
-    counts = arch.usable_counts(air_raw, "air").unionByName(arch.usable_counts(weather_raw, "weather"))
-    summary = {r["kind"]: {"usable": r["usable"], "skipped": r["skipped"]} for r in counts.collect()}
-    rows = backfill_rows(air_raw, weather_raw)
+    counts = Observation("air"), Observation("weather")
+    rows = backfill_rows(air_raw, weather_raw, counts)
     if replace == "store":
         with writer_lock(spark, store_path):
             write_store(rows, store_path, fmt=fmt)
     elif replace == "dates":
-        replace_dates(spark, rows, store_path, staging_root or scratch_path(spark, "staging"))
+        # The rows are read several times there, but parsed and counted once.
+        replace_dates(spark, cut_lineage(rows, "backfill"), store_path)
     else:
         raise ValueError(f"unknown replace mode: {replace}")
-    return summary
+    return {kind: seen.get for kind, seen in zip(("air", "weather"), counts)}
 
 
 def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,7 +399,6 @@ def backfill_replace_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store_copy(spark, data_dir, dedupe=False)
     run_backfill(
         spark, common.archive(spark, data_dir, "air"), common.archive(spark, data_dir, "weather"), store, replace="dates",
-        staging_root=scratch_path(spark, "staging"),
     )
     return read_store(spark, store).select(*STORE_NAMES)
 

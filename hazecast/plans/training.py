@@ -431,7 +431,7 @@ def daily_training_run(spark: SparkSession, data_dir: str, as_of: dt.date = dt.d
     weather = common.archive(spark, data_dir, "weather")
     rows = ingest.backfill_rows(air, weather)
     rows = ingest.filter_date_range(rows, as_of, days)
-    ingest.replace_dates(spark, rows, store_path, scratch_path(spark, "staging"))
+    ingest.replace_dates(spark, rows, store_path)
     store = ingest.keep_last(ingest.read_store(spark, store_path))
     paths = published_paths(spark, data_dir, store)
     result = publish(spark, data_dir, store, paths)

@@ -57,32 +57,12 @@ ARCHIVE_SCHEMA = T.StructType(
 
 # Archive air response: parallel hourly arrays; the provider's own index is not read.
 ARCHIVE_AIR_ARRAYS = ["time", "pm2_5", "pm10", "carbon_monoxide", "nitrogen_dioxide", "sulphur_dioxide", "ozone"]
-ARCHIVE_AIR_PAYLOAD = T.StructType(
-    [
-        T.StructField(
-            "hourly",
-            T.StructType(
-                [T.StructField("time", T.ArrayType(T.StringType()), True)]
-                + [T.StructField(n, T.ArrayType(T.DoubleType()), True) for n in ARCHIVE_AIR_ARRAYS[1:]]
-            ),
-            True,
-        )
-    ]
-)
+ARCHIVE_AIR_PAYLOAD = "hourly: struct<time: array<string>, " + ", ".join(f"{n}: array<double>" for n in ARCHIVE_AIR_ARRAYS[1:]) + ">"
 
 # Archive weather response.
 ARCHIVE_WEATHER_ARRAYS = ["time", "temperature_2m", "relative_humidity_2m", "wind_speed_10m", "wind_direction_10m"]
-ARCHIVE_WEATHER_PAYLOAD = T.StructType(
-    [
-        T.StructField(
-            "hourly",
-            T.StructType(
-                [T.StructField("time", T.ArrayType(T.StringType()), True)]
-                + [T.StructField(n, T.ArrayType(T.DoubleType()), True) for n in ARCHIVE_WEATHER_ARRAYS[1:]]
-            ),
-            True,
-        )
-    ]
+ARCHIVE_WEATHER_PAYLOAD = (
+    "hourly: struct<time: array<string>, " + ", ".join(f"{n}: array<double>" for n in ARCHIVE_WEATHER_ARRAYS[1:]) + ">"
 )
 
 EVALUATION_SCHEMA = T.StructType(

@@ -1,9 +1,8 @@
 """Decoding landed live polls: one row per poll carries the raw air and weather responses.
 
-Payloads are parsed once into ``VARIANT`` values and every field is read with a
-declared path and type (``LIVE_AIR_FIELDS``, ``LIVE_WEATHER_FIELDS``); nothing is
-inferred. Reads never fail: a missing field, a text ``"-"`` index or a bare
-number where an object is expected gives NULL for that field only.
+Each payload is parsed once, under a declared schema; nothing is inferred. Reads
+never fail: a missing field, a text ``"-"`` index or a bare number where an
+object is expected gives NULL for that field only.
 """
 
 from __future__ import annotations
@@ -12,30 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.calendar import with_calendar
+from hazecast.functions.payload import is_json, parse_object
 from hazecast.session import spread
 
-# Air response fields: output column -> (JSON path, type).
-LIVE_AIR_FIELDS = {
-    "status": ("$.status", "string"),
-    "time_s": ("$.data.time.s", "string"),
-    "aqi": ("$.data.aqi", "double"),
-    "pm25": ("$.data.iaqi.pm25.v", "double"),
-    "pm10": ("$.data.iaqi.pm10.v", "double"),
-    "o3": ("$.data.iaqi.o3.v", "double"),
-    "no2": ("$.data.iaqi.no2.v", "double"),
-    "so2": ("$.data.iaqi.so2.v", "double"),
-    "co": ("$.data.iaqi.co.v", "double"),
-}
-
-# Weather response fields: output column -> (JSON path, type).
-LIVE_WEATHER_FIELDS = {
-    "dt": ("$.dt", "bigint"),
-    "temperature": ("$.main.temp", "double"),
-    "humidity": ("$.main.humidity", "double"),
-    "pressure": ("$.main.pressure", "double"),
-    "wind_speed": ("$.wind.speed", "double"),
-    "weather": ("$.weather[0].main", "string"),
-}
+LIVE_POLLUTANTS = ["pm25", "pm10", "o3", "no2", "so2", "co"]
+AIR_SCHEMA = (
+    "status: string, data: struct<aqi: double, time: struct<s: string, v: double>, iaqi: struct<"
+    + ", ".join(f"{name}: struct<v: double>" for name in LIVE_POLLUTANTS)
+    + ">>"
+)
+WEATHER_SCHEMA = (
+    "dt: double, main: struct<temp: double, humidity: double, pressure: double>, wind: struct<speed: double>, "
+    "weather: array<struct<main: string>>"
+)
 
 LOCAL_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
@@ -52,25 +40,6 @@ REJECT_REASONS = [
 ]
 
 
-def _get(v: Column, path: str, dtype: str) -> Column:
-    value = F.try_variant_get(v, path, dtype)
-    if dtype in ("double", "bigint"):
-        # A cast would also take texts and truth values for numbers.
-        kind = F.schema_of_variant(F.try_variant_get(v, path, "variant"))
-        return F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), value)
-    return value
-
-
-def _parse_json(payload: Column) -> Column:
-    """The payload as a variant if it is exactly one JSON value; text after the value makes it NULL."""
-    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))), "$", "array<variant>")
-    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
-
-
-def _is_object(v: Column, path: str) -> Column:
-    return F.try_variant_get(v, path, "map<string,variant>").isNotNull()
-
-
 def _local_time(s: Column) -> Column:
     """A 'YYYY-MM-DD HH:MM:SS' wall-clock string as TIMESTAMP_NTZ; anything else NULL."""
     return F.when(s.rlike(LOCAL_TIME_PATTERN), s.try_cast("timestamp_ntz"))
@@ -84,29 +53,37 @@ def parse_polls(raw: DataFrame) -> DataFrame:
     ``reject_reason``: the first failed check, NULL for a usable poll.
     """
     parsed = spread(raw).withColumns(
-        {"_air": _parse_json(F.col("air_payload")), "_wx": _parse_json(F.col("weather_payload"))}
+        {"_air": parse_object(F.col("air_payload"), AIR_SCHEMA), "_wx": parse_object(F.col("weather_payload"), WEATHER_SCHEMA)}
     )
-    air = F.col("_air")
-    wx = F.col("_wx")
-    cols = {name: _get(air, path, t) for name, (path, t) in LIVE_AIR_FIELDS.items()}
-    cols.update({name: _get(wx, path, t) for name, (path, t) in LIVE_WEATHER_FIELDS.items()})
-    cols["_wx_ok"] = _is_object(wx, "$.main") & _is_object(wx, "$.wind")
-    cols["_wx_cond"] = F.coalesce(F.size(_get(wx, "$.weather", "array<variant>")) > 0, F.lit(False))
-    staged = parsed.withColumns(cols)
-    ts = _local_time(F.col("time_s"))
+    air, wx = F.col("_air"), F.col("_wx")
+    # Conditions that are no objects still count as conditions.
+    listed = wx["weather"].isNull() & F.get_json_object("weather_payload", "$.weather[0]").isNotNull()
+    cols = {
+        "status": air["status"],
+        "timestamp": _local_time(air["data"]["time"]["s"]),
+        "reading_epoch": air["data"]["time"]["v"],
+        "aqi": air["data"]["aqi"],
+        **{name: air["data"]["iaqi"][name]["v"] for name in LIVE_POLLUTANTS},
+        "observed_at": wx["dt"].try_cast("timestamp"),
+        "temperature": wx["main"]["temp"],
+        "humidity": wx["main"]["humidity"],
+        "pressure": wx["main"]["pressure"],
+        "wind_speed": wx["wind"]["speed"],
+        "weather": F.get(wx["weather"], F.lit(0))["main"],
+        "_wx_ok": wx["main"].isNotNull() & wx["wind"].isNotNull(),
+        "_wx_cond": F.coalesce(F.size(wx["weather"]) > 0, F.lit(False)) | F.coalesce(listed, F.lit(False)),
+    }
     reason = (
         F.when(F.col("air_payload").isNull(), "air_missing")
-        .when(air.isNull(), "air_bad_json")
+        .when(air.isNull() & ~is_json(F.col("air_payload")), "air_bad_json")
         .when(~F.coalesce(F.col("status") == "ok", F.lit(False)), "air_status")
-        .when(ts.isNull(), "air_no_time")
+        .when(F.col("timestamp").isNull(), "air_no_time")
         .when(F.col("weather_payload").isNull(), "weather_missing")
-        .when(wx.isNull(), "weather_bad_json")
-        .when(~F.col("_wx_ok"), "weather_error")
+        .when(wx.isNull() & ~is_json(F.col("weather_payload")), "weather_bad_json")
+        .when(~F.coalesce(F.col("_wx_ok"), F.lit(False)), "weather_error")
         .when(~F.col("_wx_cond"), "weather_no_condition")
     )
-    return staged.withColumns(
-        {"timestamp": ts, "observed_at": F.timestamp_seconds("dt"), "reject_reason": reason}
-    ).drop("_air", "_wx")
+    return parsed.withColumns(cols).withColumn("reject_reason", reason).drop("_air", "_wx")
 
 
 def keep_where(df: DataFrame, cond: Column) -> DataFrame:

@@ -3,17 +3,19 @@
 The store is Parquet partitioned by the local ``date`` of ``timestamp``. Writes
 group rows by date with a ``rebalance`` hint rather than ``repartition(date)``:
 adaptive execution then splits a date that holds a large share of the rows over
-several tasks and files instead of one, and merges small ones. A merge
-rewrites only the date partitions a batch touches: merged partitions are staged
-in a separate folder first and then swapped in with a dynamic partition
-overwrite, so readers never see a half-merged partition and other partitions
-stay byte-identical.
+several tasks and files instead of one, and merges small ones.
+
+A change rewrites only the date partitions it touches. Their new contents are
+first written whole to a folder beside the table and marked as ready, then
+copied over the old ones, and only then removed. A writer that is killed before
+the mark has changed nothing; after it, the next writer copies the rest. So no
+row is lost or doubled, whenever a run stops.
 """
 
 from __future__ import annotations
 
-import contextlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from hazecast.functions.calendar import reading_date
 from hazecast.operators.dedupe import latest_rows
 from hazecast.schemas import DOUBLE_COLUMNS, STORE_NAMES, STORE_SCHEMA
 from hazecast.session import path_exists
+from hazecast.sources.lock import writer_lock
 
 PARTITION_COLUMN = "date"
 KEY = ["city", "timestamp"]
@@ -82,83 +85,97 @@ def write_store(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "p
         raise ValueError(f"unsupported store format: {fmt}")
 
 
-@contextlib.contextmanager
-def writer_lock(spark: SparkSession, path: str):
-    """Allow one writer at a time on a table: an exclusive lock file next to it.
+def _file_system(spark: SparkSession, path: str):
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+
+
+def _mark(spark: SparkSession, folder: str, name: str) -> None:
+    fs, file = _file_system(spark, f"{folder}/{name}")
+    fs.create(file, True).close()
 
-    The lock is created with ``overwrite=false``, which fails if another writer
-    holds it; it is removed when the block ends. Only the lock this call created
-    is ever deleted.
+
+def _copy_over(spark: SparkSession, staged: str, path: str, partition_column: str) -> None:
+    """Replace the partitions of ``path`` that ``staged`` has; doing it again gives the same table.
+
+    Staged files are grouped by partition already, so nothing is shuffled.
     """
-    jvm = spark.sparkContext._jvm
-    lock = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + ".lock")
-    fs = lock.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    try:
-        stream = fs.create(lock, False)
-    except Exception as exc:
-        raise RuntimeError(f"another writer holds {path}") from exc
-    stream.close()
-    try:
-        yield
-    finally:
-        fs.delete(lock, False)
+    rows = spark.read.option("basePath", staged).parquet(staged)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_column).parquet(path)
+
+
+def finish_changes(spark: SparkSession, path: str, partition_column: str = PARTITION_COLUMN) -> int:
+    """Complete what a killed writer left half done at ``path``; returns how many changes that were.
+
+    Call it while holding the table's lock; every merge does so first.
+    """
+    fs, changes = _file_system(spark, path.rstrip("/") + ".changes")
+    if not fs.exists(changes):
+        return 0
+    finished = 0
+    for status in fs.listStatus(changes):
+        staged = status.getPath().toString()
+        if path_exists(spark, f"{staged}/_READY") and not path_exists(spark, f"{staged}/_DONE"):
+            _copy_over(spark, staged, path, partition_column)
+            # The folder is another run's, so it stays, marked.
+            _mark(spark, staged, "_DONE")
+            finished += 1
+    return finished
+
+
+def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_column: str, check: Callable[[], None]) -> None:
+    """Make ``rows`` the whole contents of the partitions they fall into; ``check`` raises if the table's lock was lost.
+
+    ``rows`` may come from the table itself.
+    """
+    staged = f"{path.rstrip('/')}.changes/{uuid.uuid4().hex[:12]}"
+    rows.hint("rebalance", partition_column).write.partitionBy(partition_column).parquet(staged)
+    check()
+    _mark(spark, staged, "_READY")
+    _copy_over(spark, staged, path, partition_column)
+    fs, folder = _file_system(spark, staged)
+    fs.delete(folder, True)
 
 
 def merge_partitions(
-    spark: SparkSession,
-    updates: DataFrame,
-    path: str,
-    staging: str,
-    keys: list[str],
-    order: str | list[str],
-    partition_column: str,
+    spark: SparkSession, updates: DataFrame, path: str, keys: list[str], order: str | list[str], partition_column: str
 ) -> list:
     """Merge ``updates`` into a partitioned table; per key the largest ``order`` wins.
 
-    Only partitions named by the updates are read, merged, staged under
-    ``staging`` and then swapped in. Returns the rewritten partition values.
-    Replaying the same updates gives the same table, because the winner of each
-    key depends only on the rows, not on arrival.
+    Only partitions named by the updates are read, merged and replaced. Returns
+    their values. Replaying the same updates gives the same table, because the
+    winner of each key depends only on the rows, not on arrival.
     """
     updates = updates.persist()
     try:
-        touched = [r[0] for r in updates.select(partition_column).distinct().collect()]
-        if not touched:
-            return []
-        if not path_exists(spark, path):
-            # A new table: nothing is read from the target, so it is written directly.
-            fresh = latest_rows(updates, keys, order).select(*updates.columns)
-            fresh.hint("rebalance", partition_column).write.mode("overwrite").partitionBy(partition_column).parquet(path)
+        with writer_lock(spark, path) as check:
+            finish_changes(spark, path, partition_column)
+            touched = [r[0] for r in updates.select(partition_column).distinct().collect()]
+            if not touched:
+                return []
+            if not path_exists(spark, path):
+                # A new table: nothing is read from the target, so it is written directly.
+                fresh = latest_rows(updates, keys, order).select(*updates.columns)
+                fresh.hint("rebalance", partition_column).write.mode("overwrite").partitionBy(partition_column).parquet(path)
+                return touched
+            existing = spark.read.schema(updates.schema).parquet(path).filter(F.col(partition_column).isin(touched))
+            merged = latest_rows(existing.unionByName(updates), keys, order).select(*updates.columns)
+            replace_partitions(spark, merged, path, partition_column, check)
             return touched
-        existing = spark.read.schema(updates.schema).parquet(path).filter(F.col(partition_column).isin(touched))
-        merged = latest_rows(existing.unionByName(updates), keys, order).select(*updates.columns)
-        merged.hint("rebalance", partition_column).write.mode("overwrite").partitionBy(partition_column).parquet(staging)
     finally:
         updates.unpersist()
-    staged = spark.read.schema(updates.schema).parquet(staging)
-    (
-        staged.hint("rebalance", partition_column)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_column)
-        .parquet(path)
-    )
-    return touched
 
 
-def upsert_store(spark: SparkSession, batch: DataFrame, path: str, staging_root: str) -> list:
+def upsert_store(spark: SparkSession, batch: DataFrame, path: str) -> list:
     """Merge new observation rows into the store; per city-hour the newest landing wins whole.
 
     The store is created if absent. Only the dates the batch touches are read
     and rewritten. Returns the rewritten dates.
     """
-    rows = with_partition(conform(batch))
-    staging = f"{staging_root.rstrip('/')}/upsert-{uuid.uuid4().hex[:12]}"
-    with writer_lock(spark, path):
-        return merge_partitions(spark, rows, path, staging, KEY, ORDER, PARTITION_COLUMN)
+    return merge_partitions(spark, with_partition(conform(batch)), path, KEY, ORDER, PARTITION_COLUMN)
 
 
-def replace_dates(spark: SparkSession, rows: DataFrame, path: str, staging_root: str) -> list:
+def replace_dates(spark: SparkSession, rows: DataFrame, path: str) -> list:
     """Replace the (city, date) slices that ``rows`` covers; keep everything else.
 
     Within each touched date partition, stored rows of cities that ``rows`` does
@@ -166,28 +183,18 @@ def replace_dates(spark: SparkSession, rows: DataFrame, path: str, staging_root:
     replaced by ``rows``. Other partitions are not rewritten.
     """
     new = with_partition(conform(rows))
-    touched = [r[0] for r in new.select(PARTITION_COLUMN).distinct().collect()]
-    if not touched:
-        return []
-    staging = f"{staging_root.rstrip('/')}/replace-{uuid.uuid4().hex[:12]}"
-    with writer_lock(spark, path):
+    with writer_lock(spark, path) as check:
+        finish_changes(spark, path)
+        touched = [r[0] for r in new.select(PARTITION_COLUMN).distinct().collect()]
+        if not touched:
+            return []
         if path_exists(spark, path):
             stored = spark.read.schema(new.schema).parquet(path).filter(F.col(PARTITION_COLUMN).isin(touched))
             covered = new.select("city", PARTITION_COLUMN).distinct()
             kept = stored.join(covered, ["city", PARTITION_COLUMN], "left_anti").select(*new.columns)
-            merged = new.unionByName(kept)
+            replace_partitions(spark, new.unionByName(kept), path, PARTITION_COLUMN, check)
         else:
-            merged = new
-        merged.hint("rebalance", PARTITION_COLUMN).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(staging)
-        (
-            spark.read.schema(new.schema)
-            .parquet(staging)
-            .hint("rebalance", PARTITION_COLUMN)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION_COLUMN)
-            .parquet(path)
-        )
+            new.hint("rebalance", PARTITION_COLUMN).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
     return touched
 
 

@@ -33,7 +33,6 @@ def start_poll_ingest(
     store_path: str,
     quarantine_path: str,
     checkpoint: str,
-    staging_root: str,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -41,7 +40,7 @@ def start_poll_ingest(
     from hazecast.plans.ingest import run_live_ingest
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        run_live_ingest(batch.sparkSession, batch, store_path, quarantine_path, staging_root)
+        run_live_ingest(batch.sparkSession, batch, store_path, quarantine_path)
 
     writer = polls.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if available_now:

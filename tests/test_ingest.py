@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import Observation
+
 from hazecast.schemas import ARCHIVE_SCHEMA, LIVE_POLLS_SCHEMA
 from hazecast.sources import archive, live
 
@@ -88,8 +90,9 @@ def test_archive_explode_usable_only(spark):
     ])
     rows = sorted(archive.explode_air(raw).collect(), key=lambda r: r["timestamp"])
     assert [(r["ingest_seq"], r["pm25"], r["aqi"]) for r in rows] == [(1, 6.0, 25.0), (1, None, None)]
-    counts = archive.usable_counts(raw, "air").first()
-    assert (counts["usable"], counts["skipped"]) == (1, 3)
+    counts = Observation("responses")
+    assert archive.explode_air(raw, counts=counts).count() == 2
+    assert counts.get == {"usable": 1, "skipped": 3}
 
 
 def test_archive_join_newest_and_city_matters(spark):

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from hazecast.functions.index import pm25_index
 from hazecast.plans import streams
 from hazecast.session import table_files
-from hazecast.sources import live
+from hazecast.schemas import ARCHIVE_SCHEMA, LIVE_POLLS_SCHEMA
+from hazecast.sources import archive, live
 from hazecast.sources.store import export_sorted
 
 
@@ -42,6 +43,23 @@ def test_only_numbers_count_as_numbers_and_trailing_text_is_not_json(spark):
     assert [(r["ingest_seq"], r["aqi"], r["pm25"]) for r in found.orderBy("ingest_seq").collect()] == [(0, None, None), (1, 7.0, 1.5)]
 
 
+def test_payloads_are_exactly_one_json_object(spark):
+    """Payloads made up for the test: sound, with a repeated key, then with text after it, single quotes and a list."""
+    air = '{"status":"ok","status":"ok","data":{"aqi":7,"time":{"s":"2024-06-01 10:00:00"}}}'
+    sound = '{"hourly":{"time":["2024-06-01T10:00"],"temperature_2m":[1.5],"relative_humidity_2m":[2],"wind_speed_10m":[3],"wind_direction_10m":[null]}}'
+
+    def forms(payload):
+        return [payload, payload[:1] + '"x":1,"x":2,' + payload[1:], payload + " x", payload + "," + payload, payload.replace('"', "'"), "[1]"]
+
+    archived = [(i, "c", None, None, None, p) for i, p in enumerate(forms(sound))]
+    found = archive.explode_weather(spark.createDataFrame(archived, ARCHIVE_SCHEMA)).collect()
+    assert sorted((r["ingest_seq"], r["temperature"], r["wind_deg"]) for r in found) == [(0, 1.5, None), (1, 1.5, None)]
+    landed = spark.createDataFrame([(i, "c", None, p, "{}") for i, p in enumerate(forms(air))], LIVE_POLLS_SCHEMA)
+    assert sorted(r["ingest_seq"] for r in live.air_readings(landed).collect()) == [0, 1]
+    reasons = {r["ingest_seq"]: r["reason"] for r in live.quarantine(landed).collect()}
+    assert reasons == {0: "weather_error", 1: "weather_error", 2: "air_bad_json", 3: "air_bad_json", 4: "air_bad_json", 5: "air_status"}
+
+
 def test_exported_names_keep_their_spaces(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="export-"), "csv")
     rows = spark.createDataFrame([(" a ", 1, 1), ("b", 2, 2)], "city string, timestamp long, ingest_seq long")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
+import time
 
 import pytest
 
@@ -20,10 +22,34 @@ def test_shared_folder_follows_the_session(spark):
 
 def test_second_writer_is_refused_and_lock_released(spark):
     table = os.path.join(tempfile.mkdtemp(prefix="lock-test-"), "store")
-    with writer_lock(spark, table):
+    with writer_lock(spark, table, lease=4):
         with pytest.raises(RuntimeError):
             with writer_lock(spark, table):
                 pass
     with writer_lock(spark, table):
         pass
-    assert not os.path.exists(table + ".lock")
+    assert os.listdir(table + ".lock") == []
+
+
+def test_lock_of_a_killed_writer_runs_out(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="lock-test-"), "store")
+    os.mkdir(table + ".lock")
+    with open(os.path.join(table + ".lock", "4"), "w") as left:
+        json.dump({"owner": "killed", "until": time.time() + 2}, left)
+    begun = time.time()
+    with writer_lock(spark, table, lease=4) as check:
+        assert time.time() - begun > 1
+        check()
+        # Someone took over while this writer stood still.
+        open(os.path.join(table + ".lock", "6"), "w").close()
+        with pytest.raises(RuntimeError):
+            check()
+
+
+def test_a_living_writer_renews_its_lock(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="lock-test-"), "store")
+    with writer_lock(spark, table, lease=2):
+        time.sleep(3)
+        with pytest.raises(RuntimeError):
+            with writer_lock(spark, table, lease=2):
+                pass

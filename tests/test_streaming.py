@@ -33,16 +33,16 @@ def _drain(query):
 def test_poll_stream_equals_batch_across_restarts(spark, sf_small):
     work = tempfile.mkdtemp(prefix="stream-test-")
     landing, store, quarantine = (os.path.join(work, n) for n in ("landing", "store", "quarantine"))
-    checkpoint, staging = os.path.join(work, "checkpoint"), os.path.join(work, "staging")
+    checkpoint = os.path.join(work, "checkpoint")
     polls = spark.read.parquet(os.path.join(sf_small, "live_polls.parquet"))
     observations = read_store(spark, os.path.join(sf_small, "observations.parquet"))
     write_store(dedupe_keep_last(observations), store)
     _land(polls, landing, 3, "city")
     for _ in range(2):
-        _drain(ingest.start_poll_ingest(spark, ingest.read_polls(spark, landing, max_files=1), store, quarantine, checkpoint, staging))
+        _drain(ingest.start_poll_ingest(spark, ingest.read_polls(spark, landing, max_files=1), store, quarantine, checkpoint))
     # A replay of already landed polls arrives later.
     _land(polls.limit(50), landing, 1, "city")
-    _drain(ingest.start_poll_ingest(spark, ingest.read_polls(spark, landing, max_files=1), store, quarantine, checkpoint, staging))
+    _drain(ingest.start_poll_ingest(spark, ingest.read_polls(spark, landing, max_files=1), store, quarantine, checkpoint))
 
     expected = dedupe_keep_last(observations.unionByName(live.pair_polls(polls)))
     got = read_store(spark, store)
@@ -55,11 +55,11 @@ def test_poll_stream_equals_batch_across_restarts(spark, sf_small):
 def test_alert_stream_equals_current_conditions(spark, sf_small):
     work = tempfile.mkdtemp(prefix="alerts-test-")
     landing = os.path.join(work, "landing")
-    table, checkpoint, staging = (os.path.join(work, n) for n in ("table", "checkpoint", "staging"))
+    table, checkpoint = (os.path.join(work, n) for n in ("table", "checkpoint"))
     obs = spark.read.parquet(os.path.join(sf_small, "observations.parquet"))
     _land(obs, landing, 4, "ingest_seq")
     for _ in range(2):
-        _drain(alerts.start_alerts(spark, alerts.read_observations(spark, landing, max_files=1), table, checkpoint, staging))
+        _drain(alerts.start_alerts(spark, alerts.read_observations(spark, landing, max_files=1), table, checkpoint))
     got = alerts.read_conditions(spark, table)
     want = current_conditions(read_store(spark, os.path.join(sf_small, "observations.parquet")))
     cols = ["city", "timestamp", "aqi", "category", "color", "alert_level"]
