@@ -154,7 +154,7 @@ LIVE_POLL_INGEST_SQL = _STORE_UNION_SQL
 
 _PM25_INDEX_SQL = BANDS_SQL.format(x="pm25")
 
-_ARCHIVE_SQL = f"""
+ARCHIVE_SQL = f"""
 air_json AS (
   SELECT ingest_seq, city, payload::JSON AS j FROM archive_air WHERE json_valid(payload)
 ),
@@ -226,27 +226,27 @@ backfill AS (
 )"""
 
 ARCHIVE_AIR_ROWS_SQL = f"""
-WITH {_ARCHIVE_SQL}
+WITH {ARCHIVE_SQL}
 SELECT city, ingest_seq, "timestamp", pm25, pm10, co, no2, so2, o3, aqi FROM air_rows
 """
 
 ARCHIVE_WEATHER_ROWS_SQL = f"""
-WITH {_ARCHIVE_SQL}
+WITH {ARCHIVE_SQL}
 SELECT city, ingest_seq, "timestamp", temperature, humidity, pressure, wind_speed, wind_deg, weather FROM wx_rows
 """
 
 ARCHIVE_JOIN_SQL = f"""
-WITH {_ARCHIVE_SQL}
+WITH {ARCHIVE_SQL}
 SELECT * FROM joined
 """
 
 ARCHIVE_BACKFILL_SQL = f"""
-WITH {_ARCHIVE_SQL}
+WITH {ARCHIVE_SQL}
 SELECT * FROM backfill
 """
 
 BACKFILL_REPLACE_DATES_SQL = f"""
-WITH {_ARCHIVE_SQL}
+WITH {ARCHIVE_SQL}
 SELECT * FROM backfill
 UNION ALL
 SELECT {_STORE_COLUMNS_SQL} FROM observations o
@@ -314,7 +314,7 @@ def run_live_ingest(spark: SparkSession, polls: DataFrame, store_path: str, quar
     return {"dates_rewritten": len(dates)}
 
 
-def _store_copy(spark: SparkSession, data_dir: str, dedupe: bool = True) -> str:
+def store_copy(spark: SparkSession, data_dir: str, dedupe: bool = True) -> str:
     path = scratch_path(spark, "store")
     rows = common.observations(spark, data_dir)
     write_store(keep_last(rows) if dedupe else rows, path)
@@ -323,14 +323,14 @@ def _store_copy(spark: SparkSession, data_dir: str, dedupe: bool = True) -> str:
 
 def live_poll_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole live job over the folder's polls; returns the new store."""
-    store = _store_copy(spark, data_dir)
+    store = store_copy(spark, data_dir)
     run_live_ingest(spark, common.live_polls(spark, data_dir), store, scratch_path(spark, "quarantine"))
     return read_store(spark, store).select(*STORE_NAMES)
 
 
 def store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the paired live rows into the store, newest landing winning per city-hour."""
-    store = _store_copy(spark, data_dir)
+    store = store_copy(spark, data_dir)
     upsert_store(spark, live_poll_pairing(spark, data_dir), store)
     return read_store(spark, store).select(*STORE_NAMES)
 
@@ -396,7 +396,7 @@ def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_replace_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill that replaces only the (city, date) slices it covers in a copy of the store."""
-    store = _store_copy(spark, data_dir, dedupe=False)
+    store = store_copy(spark, data_dir, dedupe=False)
     run_backfill(
         spark, common.archive(spark, data_dir, "air"), common.archive(spark, data_dir, "weather"), store, replace="dates",
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from hazecast.plans import dashboard, features, index, ingest, profile, streams, training
+from hazecast.plans import dashboard, features, index, ingest, profile, repair, streams, training
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -62,6 +62,8 @@ CASES = [
     (ingest.archive_join, ingest.ARCHIVE_JOIN_SQL),
     (ingest.archive_backfill, ingest.ARCHIVE_BACKFILL_SQL),
     (ingest.backfill_replace_dates, ingest.BACKFILL_REPLACE_DATES_SQL),
+    (repair.gap_backfill, repair.GAP_BACKFILL_SQL),
+    (repair.hazard_episodes, repair.HAZARD_EPISODES_SQL),
     (training.median_impute, training.MEDIAN_IMPUTE_SQL),
     (training.ordered_split, training.ORDERED_SPLIT_SQL),
     (training.heuristic_backtest, training.HEURISTIC_BACKTEST_SQL),
