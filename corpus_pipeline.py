@@ -22,8 +22,15 @@ LEAST_LANGUAGE_SCORE = 0.5
 LANGUAGE_BYTES = language.WINDOW
 
 
+#: Documents that an executor hands to Python at once. They are long, and both sides hold each batch whole.
+BATCH_DOCUMENTS = 500
+
+
 def _whole(docs: DataFrame) -> DataFrame:
-    """Each document as one column, and its text."""
+    """Each document as one column, and its text. The session hands on few documents at once from here on."""
+    conf, setting = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(setting)) <= BATCH_DOCUMENTS:
+        conf.set(setting, str(BATCH_DOCUMENTS))
     return docs.select(F.struct("*").alias("document"), "text")
 
 
