@@ -32,7 +32,7 @@ LEAST_SEEN = 3
 #: Taken from each word's log-odds.
 DRIFT = 2.0
 TOXIC_PROBABILITY = 0.5
-_REMEMBERED = 500_000
+_REMEMBERED = 100_000
 
 
 def _forms(word: str) -> list[str]:
