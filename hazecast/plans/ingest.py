@@ -18,7 +18,7 @@ from hazecast.operators.dedupe import dedupe_keep_last as keep_last, union_by_na
 from hazecast.plans import common
 from hazecast.schemas import STORE_NAMES
 from hazecast.plans.index import BANDS_SQL
-from hazecast.session import cut_lineage, path_exists, scratch_path
+from hazecast.session import cut_lineage, path_exists, scratch_path, table_path
 from hazecast.sources import archive as arch
 from hazecast.sources import live
 from hazecast.sources.store import (
@@ -418,7 +418,8 @@ def filter_date_range(df: DataFrame, as_of: dt.date = BACKFILL_AS_OF, days: int
 
 def backfill_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store rows inside the default backfill window (91 dates ending the day before 2024-06-20)."""
-    return filter_date_range(common.observations(spark, data_dir)).select("timestamp", "city", "aqi", "pm25", "ingest_seq")
+    stored = read_store(spark, table_path(data_dir, "observations"), dates=date_window())
+    return stored.select("timestamp", "city", "aqi", "pm25", "ingest_seq")
 
 
 # ---------------------------------------------------------------- store queries

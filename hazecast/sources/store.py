@@ -14,6 +14,7 @@ row is lost or doubled, whenever a run stops.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable
 
@@ -51,12 +52,15 @@ def conform(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def read_store(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_store(spark: SparkSession, path: str, fmt: str = "parquet", dates: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Read stored observations under the declared schema; a missing store is an error.
 
     Columns are bound by name, never by position, so files in the live layout
     (without ``wind_deg``) read with that column NULL. CSV stores are read with
     a header and the same schema.
+
+    ``dates`` limits the rows to local dates, both ends included. Of a store that is
+    partitioned by date, only these partitions are read.
     """
     if not path_exists(spark, path):
         raise FileNotFoundError(f"observation store not found: {path}")
@@ -67,6 +71,10 @@ def read_store(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
         df = reader.option("header", "true").option("enforceSchema", "false").csv(path)
     else:
         raise ValueError(f"unsupported store format: {fmt}")
+    if dates is not None:
+        if PARTITION_COLUMN in df.columns:
+            df = df.where(F.col(PARTITION_COLUMN).between(*map(F.lit, dates)))
+        df = df.where(reading_date("timestamp").between(*map(F.lit, dates)))
     return conform(df)
 
 

@@ -120,3 +120,13 @@ def test_writer_killed_before_its_change_was_ready_changes_nothing(spark, monkey
             upsert_store(spark, _rows(spark, [("a", day, 9.0, None, 5)]), store)
     upsert_store(spark, _rows(spark, [("b", day, 2.0, None, 2)]), store)
     assert sorted((r["city"], r["aqi"]) for r in read_store(spark, store).collect()) == [("a", 1.0), ("b", 2.0)]
+
+
+def test_a_date_window_reads_only_its_partitions(spark):
+    days = [dt.datetime(2024, 6, n, 23) for n in range(1, 9)]
+    store = os.path.join(_folder(), "store")
+    write_store(_rows(spark, [("a", d, 1.0, None, i) for i, d in enumerate(days)]), store)
+    found = read_store(spark, store, dates=(dt.date(2024, 6, 3), dt.date(2024, 6, 4)))
+    assert sorted(r["timestamp"] for r in found.collect()) == days[2:4]
+    plan = found._jdf.queryExecution().executedPlan()
+    assert "PartitionFilters: [isnotnull(date" in plan.toString()
