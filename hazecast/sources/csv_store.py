@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +37,8 @@ def csv_layouts(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[st
     headers = lines.where(F.size(F.array_except(names, known)) == 0).select("file_path", names.alias("names"))
     found: dict[tuple[str, ...], list[str]] = {}
     for row in headers.distinct().collect():
-        found.setdefault(tuple(row["names"]), []).append(row["file_path"])
+        # Spark reports locations with their special characters encoded, but reads them plain.
+        found.setdefault(tuple(row["names"]), []).append(unquote(row["file_path"]))
     return found
 
 

@@ -16,7 +16,7 @@ BACKFILL = "timestamp,pm25,aqi,city,wind_deg,weather,hour\n"
 
 
 def _store(**files):
-    folder = tempfile.mkdtemp(prefix="csv-store-")
+    folder = tempfile.mkdtemp(prefix="csv store + 100% ")
     for name, text in files.items():
         with open(os.path.join(folder, f"{name}.csv"), "w", newline="") as file:
             file.write(text)
