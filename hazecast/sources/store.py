@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.calendar import reading_date
 from hazecast.operators.dedupe import latest_rows
-from hazecast.schemas import DOUBLE_COLUMNS, STORE_NAMES, STORE_SCHEMA
+from hazecast.schemas import DOUBLE_COLUMNS, STORE_SCHEMA
 from hazecast.session import path_exists
 from hazecast.sources.lock import writer_lock
 
