@@ -27,6 +27,7 @@ from hazecast.llm import (
     quality,
     secrets,
     simhash,
+    statistics,
     subwords,
     topk,
     toxicity,
@@ -202,3 +203,8 @@ def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(personal_data.describe_spans(strict), 256).alias("base_sha256"),
         personal_data.describe_spans(F.col("personal.spans")).alias("spans"),
     )
+
+
+def corpus_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents, characters and duplicates of every source and language."""
+    return statistics.corpus_statistics(_table(spark, data_dir, "documents"))
