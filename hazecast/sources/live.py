@@ -117,10 +117,13 @@ def air_readings(raw: DataFrame) -> DataFrame:
 
 def weather_readings(raw: DataFrame) -> DataFrame:
     """One reading per poll whose weather payload has main, wind and a non-empty condition list."""
+    return weather_rows(parse_polls(raw))
+
+
+def weather_rows(parsed: DataFrame) -> DataFrame:
+    """Weather readings of already parsed polls, whatever their air payload."""
     cols = ["ingest_seq", "city", "observed_at", "temperature", "humidity", "pressure", "wind_speed", "weather"]
-    p = parse_polls(raw).select(*cols, "weather_payload", "_wx_ok", "_wx_cond")
-    ok = F.col("weather_payload").isNotNull() & F.col("_wx_ok") & F.col("_wx_cond")
-    return keep_where(p, ok).select(*cols)
+    return keep_where(parsed.select(*cols, "_wx_ok", "_wx_cond"), F.col("_wx_ok") & F.col("_wx_cond")).select(*cols)
 
 
 def pair_polls(raw: DataFrame) -> DataFrame:
@@ -133,8 +136,8 @@ def pair_polls(raw: DataFrame) -> DataFrame:
     return paired_rows(parse_polls(raw)).distinct()
 
 
-def paired_rows(parsed: DataFrame) -> DataFrame:
-    """Store-layout rows of already parsed, usable polls."""
+def paired_rows(parsed: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    """Store-layout rows of already parsed, usable polls, with ``more`` of the parsed columns."""
     p = keep_where(parsed, F.col("reject_reason").isNull())
     rows = p.select(
         "timestamp",
@@ -144,11 +147,12 @@ def paired_rows(parsed: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("wind_deg"),
         "weather",
         "ingest_seq",
+        *more,
     )
     return with_calendar(rows).select(
         "timestamp", "pm25", "pm10", "co", "no2", "so2", "o3", "aqi", "city",
         "temperature", "humidity", "pressure", "wind_speed", "wind_deg", "weather",
-        "hour", "day_of_week", "month", "ingest_seq",
+        "hour", "day_of_week", "month", "ingest_seq", *more,
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from hazecast.plans import dashboard, features, index, ingest, profile, repair, streams, training
+from hazecast.plans import dashboard, features, feeds, index, ingest, model_checks, profile, repair, streams, training
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -64,6 +64,10 @@ CASES = [
     (ingest.backfill_replace_dates, ingest.BACKFILL_REPLACE_DATES_SQL),
     (repair.gap_backfill, repair.GAP_BACKFILL_SQL),
     (repair.hazard_episodes, repair.HAZARD_EPISODES_SQL),
+    (feeds.feed_health, feeds.FEED_HEALTH_SQL),
+    (feeds.source_agreement, feeds.SOURCE_AGREEMENT_SQL),
+    (feeds.weather_realignment, feeds.WEATHER_REALIGNMENT_SQL),
+    (model_checks.serving_drift, model_checks.SERVING_DRIFT_SQL),
     (training.median_impute, training.MEDIAN_IMPUTE_SQL),
     (training.ordered_split, training.ORDERED_SPLIT_SQL),
     (training.heuristic_backtest, training.HEURISTIC_BACKTEST_SQL),
