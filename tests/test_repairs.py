@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import glob
 import os
 import tempfile
 
@@ -13,7 +15,7 @@ from hazecast.plans import streams
 from hazecast.session import table_files
 from hazecast.schemas import ARCHIVE_SCHEMA, LIVE_POLLS_SCHEMA
 from hazecast.sources import archive, live
-from hazecast.sources.store import export_sorted
+from hazecast.sources.store import export_sorted, read_store
 
 
 def test_streams_read_tables_stored_as_folders(spark, sf_small):
@@ -65,3 +67,25 @@ def test_exported_names_keep_their_spaces(spark):
     rows = spark.createDataFrame([(" a ", 1, 1), ("b", 2, 2)], "city string, timestamp long, ingest_seq long")
     export_sorted(rows, path, rows.columns)
     assert {r["city"] for r in spark.read.option("header", "true").csv(path).collect()} == {" a ", "b"}
+
+
+def test_exported_files_are_in_order_by_name(spark, odd_dir):
+    path = os.path.join(tempfile.mkdtemp(prefix="export-"), "csv")
+    rows = read_store(spark, os.path.join(odd_dir, "observations.parquet"))
+    columns = ["city", "timestamp", "ingest_seq"]
+    with_small_parts = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "5"}
+    before = {name: spark.conf.get(name) for name in with_small_parts}
+    try:
+        for name, value in with_small_parts.items():
+            spark.conf.set(name, value)
+        export_sorted(rows, path, columns)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    files = sorted(glob.glob(f"{path}/part-*.csv"))
+    written = []
+    for file in files:
+        with open(file, encoding="utf-8", newline="") as lines:
+            written += [(r["city"], r["timestamp"], int(r["ingest_seq"])) for r in csv.DictReader(lines)]
+    assert len(files) > 1 and len(written) == rows.count()
+    assert written == sorted(written, key=lambda r: (r[0].encode(), *r[1:]))
