@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hazecast.models import forest
 from hazecast.models.mlp import fit_mlp, mlp_predictions
 from hazecast.models.ridge import fit_ridge, ridge_prediction
 from hazecast.models.forest import fit_forests, forest_predictions, importances
@@ -103,6 +104,31 @@ def test_forest_and_network_learn_the_signal(spark):
     assert _r2(pdf, "p1", "y1") > 0.8
 
 
+def test_forest_depends_on_rows_only(spark):
+    df, _, _ = _planted(spark, n=300)
+    one, other = (fit_forests(df.repartition(n), "x", ["y1", "y2"], trees=4, depth=15) for n in (2, 5))
+    for a, b in zip(one, other):
+        assert len(a.trees) == 4 and all(np.array_equal(s, t) for s, t in zip(a.trees, b.trees))
+        # Grown until no leaf can be split.
+        assert a.total_nodes > 4 * 200
+
+
+def test_forest_of_large_nodes_is_the_same(spark, monkeypatch):
+    df, x, y = _planted(spark, n=300)
+    whole = fit_forests(df, "x", ["y1"], trees=3, depth=6)[0]
+    monkeypatch.setattr(forest, "GROUP_ROWS", 60)
+    monkeypatch.setattr(forest, "DRAWN_ROWS", 600)
+    parted = fit_forests(df, "x", ["y1"], trees=3, depth=6)[0]
+    assert parted.total_nodes == whole.total_nodes
+    assert np.allclose(parted.predict(x), whole.predict(x)) and np.allclose(parted.importance, whole.importance)
+
+
+def test_forest_of_one_label_value_is_one_leaf(spark):
+    df = spark.createDataFrame([([float(i), 0.0], 7.0) for i in range(20)], "x array<double>, y double")
+    model = fit_forests(df, "x", ["y"], trees=2)[0]
+    assert model.total_nodes == 2 and model.predict(np.zeros((1, 2))).tolist() == [7.0]
+
+
 def test_global_split_and_gap(spark):
     t0 = dt.datetime(2024, 1, 1)
     rows = [("a", t0 + dt.timedelta(hours=i)) for i in range(6)] + [("b", t0 + dt.timedelta(hours=i)) for i in range(4)]
