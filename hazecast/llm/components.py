@@ -9,8 +9,11 @@ from hazecast.session import cut_lineage
 
 
 def _with_smallest(pairs: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) with ``low``, the smallest ``b`` of each ``a``. A join, so that a hot ``a`` can be split."""
-    return pairs.join(pairs.groupBy("a").agg(F.min("b").alias("low")), "a")
+    """Pairs (``a``, ``b``) with ``low``, the smallest ``b`` of each ``a``. A join, so that a hot ``a`` can be split.
+
+    A merge join: broadcasts would pass through the driver, several in each round.
+    """
+    return pairs.join(pairs.groupBy("a").agg(F.min("b").alias("low")).hint("merge"), "a")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -96,7 +96,7 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
         ).alias("key"),
     ).select("key.choice", "key.shared", "fingerprint", "node")
     meeting = lists.groupBy("choice", "shared").agg(F.count("*").alias("members")).where("members > 1").drop("members")
-    candidates = lists.join(meeting, ["choice", "shared"]).groupBy("choice", "shared").agg(
+    candidates = lists.join(meeting.hint("merge"), ["choice", "shared"]).groupBy("choice", "shared").agg(
         F.sort_array(F.collect_list(F.struct("node", "fingerprint"))).alias("members")
     )
 
@@ -135,10 +135,11 @@ def near_duplicates(documents: DataFrame, shingle: int, max_bits: int) -> DataFr
 
     Returns ``doc_id``, ``fingerprint`` (long) and ``component_id``, the smallest
     ``doc_id`` of the group. Copies are joined before anything is compared.
+    No join sends a table through the driver, however many documents are near.
     """
     prints = cut_lineage(fingerprints(documents, shingle), "fingerprints")
     nodes = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-    groups = nodes.join(connected_components(near_links(nodes, max_bits)), "node", "left").select(
+    groups = nodes.join(connected_components(near_links(nodes, max_bits)).hint("merge"), "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
     )
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(groups.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
