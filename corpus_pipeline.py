@@ -64,9 +64,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     keyed = cut_lineage(_whole(docs).withColumn("row", F.monotonically_increasing_id()), "keyed-documents")
     groups = simhash.near_duplicates(keyed.select(F.col("row").alias("doc_id"), "text"), queries.SHINGLE_WORDS, queries.FINGERPRINT_BITS)
     ids = keyed.select("row", F.col("document.doc_id").alias("doc_id"))
-    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row")
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(ids.hint("merge"), "row")
     first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
-    return keyed.join(first.select("first.row"), "row", "left_semi").select("document.*")
+    return keyed.join(first.select("first.row").hint("merge"), "row", "left_semi").select("document.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
