@@ -7,6 +7,7 @@ import json
 
 from pyspark.sql import Observation
 
+from hazecast.plans.ingest import run_live_ingest
 from hazecast.schemas import ARCHIVE_SCHEMA, LIVE_POLLS_SCHEMA
 from hazecast.sources import archive, live
 
@@ -79,6 +80,22 @@ def _wx_payload(times, temp):
                           "wind_speed_10m": [3.6] * n, "wind_direction_10m": [90.0] * n}})
 
 
+def test_ingest_keeps_the_payloads_of_rejected_polls_only(spark, tmp_path, monkeypatch):
+    kept, pair = [], live.paired_rows
+
+    def look(parsed):
+        kept.extend(parsed.select("ingest_seq", "air_payload", "weather_payload").collect())
+        return pair(parsed)
+
+    monkeypatch.setattr(live, "paired_rows", look)
+    polls = _polls(spark, [(1, "a", _j(GOOD_AIR), _j(GOOD_WX)), (2, "b", _j(GOOD_AIR), "{not json")])
+    run_live_ingest(spark, polls, str(tmp_path / "store"), str(tmp_path / "quarantine"))
+    assert sorted(map(tuple, kept)) == [(1, None, None), (2, _j(GOOD_AIR), "{not json")]
+    (reject,) = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    assert (reject["air_payload"], reject["weather_payload"]) == (_j(GOOD_AIR), "{not json")
+    assert spark.read.parquet(str(tmp_path / "store")).count() == 1
+
+
 def test_archive_explode_usable_only(spark):
     t = ["2024-06-01T00:00", "2024-06-01T01:00"]
     raw = _archive(spark, [
