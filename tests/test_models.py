@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hazecast.models import forest
+from hazecast.models import forest, mlp
 from hazecast.models.mlp import fit_mlp, mlp_predictions
 from hazecast.models.ridge import fit_ridge, ridge_prediction
 from hazecast.models.forest import fit_forests, forest_predictions, importances
@@ -129,6 +129,17 @@ def test_forest_of_one_label_value_is_one_leaf(spark):
     assert model.total_nodes == 2 and model.predict(np.zeros((1, 2))).tolist() == [7.0]
 
 
+def test_many_parts_of_the_rows_share_tasks(spark):
+    df, x, _ = _planted(spark, n=400)
+    parts = 4 * mlp.PARTS_PER_TASK * spark.sparkContext.defaultParallelism
+    dealt = mlp._parts(df, "x", ["y1", "y2"], "valid", parts)
+    assert dealt.rdd.getNumPartitions() <= parts // mlp.PARTS_PER_TASK
+    rows = dealt.collect()
+    assert len({r["part"] for r in rows}) == len(rows) > 1
+    found = np.concatenate([np.frombuffer(r["x"], float) for r in rows]).reshape(-1, 5)
+    assert np.array_equal(found[np.lexsort(found.T)], x[np.lexsort(x.T)])
+
+
 def test_global_split_and_gap(spark):
     t0 = dt.datetime(2024, 1, 1)
     rows = [("a", t0 + dt.timedelta(hours=i)) for i in range(6)] + [("b", t0 + dt.timedelta(hours=i)) for i in range(4)]
