@@ -129,6 +129,18 @@ def test_forest_of_one_label_value_is_one_leaf(spark):
     assert model.total_nodes == 2 and model.predict(np.zeros((1, 2))).tolist() == [7.0]
 
 
+def test_cuts_over_filled_bins_are_those_over_all_bins():
+    rng = np.random.default_rng(1)
+    nodes = np.concatenate([np.arange(50), rng.integers(0, 50, 250)])
+    cell, weight = nodes * forest.BINS + rng.integers(0, forest.BINS, 300), rng.integers(1, 4, 300).astype(float)
+    wy = weight * rng.normal(size=300)
+    gain, cut = forest._best_cuts(cell, weight, wy, 50)
+    every = forest._gains(*(np.bincount(cell, v, 50 * forest.BINS).reshape(50, -1) for v in (weight, wy)))
+    splits = every.max(axis=1) > 0
+    assert splits.any() and np.array_equal(gain, every.max(axis=1))
+    assert np.array_equal(cut[splits], every.argmax(axis=1)[splits])
+
+
 def test_many_parts_of_the_rows_share_tasks(spark):
     df, x, _ = _planted(spark, n=400)
     parts = 4 * mlp.PARTS_PER_TASK * spark.sparkContext.defaultParallelism
