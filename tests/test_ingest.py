@@ -96,6 +96,16 @@ def test_ingest_keeps_the_payloads_of_rejected_polls_only(spark, tmp_path, monke
     assert spark.read.parquet(str(tmp_path / "store")).count() == 1
 
 
+def test_ingest_keeps_no_fields_that_it_does_not_write(spark):
+    polls = _polls(spark, [(1, "a", _j(GOOD_AIR), _j(GOOD_WX)), (2, "b", _j(GOOD_AIR), "{not json")])
+    parsed = live.parse_polls(polls)
+    kept = live.rejected_texts_only(parsed)
+    written = {*live.paired_rows(parsed).columns, *live.rejects(parsed).columns, "reject_reason"}
+    assert set(kept.columns) <= written
+    assert live.paired_rows(kept).collect() == live.paired_rows(parsed).collect()
+    assert live.rejects(kept).collect() == live.rejects(parsed).collect()
+
+
 def test_archive_explode_usable_only(spark):
     t = ["2024-06-01T00:00", "2024-06-01T01:00"]
     raw = _archive(spark, [
