@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+import threading
 
 import numpy as np
 import pytest
@@ -147,3 +148,17 @@ def test_network_partitions_follow_the_rows_alone(spark):
     sized = fit_mlp(df, "scaled", ["y1", "y2", "y3"], "valid", rows_per_partition=300 // parts, **fit)
     given = fit_mlp(df, "scaled", ["y1", "y2", "y3"], "valid", partitions=parts, **fit)
     assert np.allclose(sized["weights"], given["weights"], rtol=0, atol=1e-9)
+
+
+def test_network_is_fitted_beside_the_forests(spark, monkeypatch):
+    both = threading.Barrier(2, timeout=20)
+
+    def fit(result):
+        return lambda *args, **options: (both.wait(), result)[1]
+
+    monkeypatch.setattr(training, "fit_forests", fit("forests"))
+    monkeypatch.setattr(training, "_fit_network", fit("network"))
+    monkeypatch.setattr(training, "fit_ridge", lambda *args: "ridge")
+    rows = spark.createDataFrame([("train",)], "split string")
+    p = training.Prepared(rows, [], {}, [], [], 1)
+    assert training._fit_models(p, training.FIT_OPTIONS) == ("forests", "ridge", "network")
