@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import numpy as np
 import pytest
@@ -152,6 +153,32 @@ def test_many_parts_of_the_rows_share_tasks(spark):
     assert np.array_equal(found[np.lexsort(found.T)], x[np.lexsort(x.T)])
 
 
+def test_network_tasks_use_one_math_thread(spark):
+    df, _, _ = _planted(spark, n=50)
+    fit_mlp(df, "x", ["y1"], "valid", hidden=(4, 2), max_iter=5)
+    threads = F.udf(lambda _: os.environ.get("OMP_NUM_THREADS"), "string")
+    assert {r[0] for r in df.select(threads("i")).collect()} == {"1"}
+
+
+def test_network_step_follows_the_gradient():
+    rng = np.random.default_rng(5)
+    layers = mlp.shapes(3, (5, 4), 2)
+    start = mlp.init_weights(3, (5, 4), 2, seed=1)
+    x, y = rng.normal(size=(7, 3)), rng.normal(size=(7, 2))
+    penalised = np.concatenate([np.repeat([1.0, 0.0], [a * b, b]) for a, b in layers])
+
+    def loss(w, rows):
+        return ((mlp.forward(w, layers, x[rows]) - y[rows]) ** 2).sum() / 2 / len(rows) + 0.1 * (penalised * w * w).sum() / 2 / len(rows)
+
+    # Batches of 4 and 3 rows, in the order that the seed gives.
+    order, w, m, v = np.random.default_rng(9).permutation(7), start.copy(), 0.0, 0.0
+    for t, rows in enumerate((order[:4], order[4:]), 1):
+        g = np.array([(loss(w + d, rows) - loss(w - d, rows)) / 2e-6 for d in 1e-6 * np.eye(len(w))])
+        m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
+        w = w - 0.01 * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-8)
+    assert np.allclose(mlp._local_train(start, layers, x, y, 1, 4, 0.01, 0.1, 9), w, atol=1e-5)
+
+
 def test_global_split_and_gap(spark):
     t0 = dt.datetime(2024, 1, 1)
     rows = [("a", t0 + dt.timedelta(hours=i)) for i in range(6)] + [("b", t0 + dt.timedelta(hours=i)) for i in range(4)]
